@@ -1,0 +1,21 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a lookup table (stop list, vocabulary, small totals)
+# is shipped to every executor instead of shuffling the large side.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Marks ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check runs a count over ``df`` only as far as ``max_rows + 1`` rows, so
+    it stays cheap even when the table turns out to be large; a large table is
+    returned unmarked and Spark plans a shuffle join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
