@@ -42,25 +42,29 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """Use the session's checkpoint folder; set one only when none is set.
+
+    The fallback is ``fallback`` when given (tests pass a scratch folder), else a
+    folder below the session's warehouse directory, which a cluster keeps on
+    shared storage because managed tables live there.
+    """
     current = checkpoint_dir(spark)
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
-    os.makedirs(fallback, exist_ok=True) if "://" not in fallback else None
+    if fallback is None:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        fallback = f"{warehouse}/contrail-checkpoints"
+    if "://" not in fallback or fallback.startswith("file:"):
+        os.makedirs(fallback.removeprefix("file:"), exist_ok=True)
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared checkpoint folder; fails clearly when it is unset."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables or cut lineage "
-            "need a folder shared by all executors")
-    base = base.rstrip("/")
+    """A path below the shared checkpoint folder (see ``ensure_checkpoint_dir``)."""
+    base = ensure_checkpoint_dir(spark).rstrip("/")
     return "/".join([base, *parts]) if parts else base
