@@ -45,3 +45,11 @@ def test_stream_in_small_batches_matches_batch(spark, odd, scratch_dir):
     q2 = start_page_stream(spark, source, t, r, os.path.join(scratch_dir, "ck"))
     q2.awaitTermination()
     assert _same(snapshots.read_current(spark, t), batch)
+
+
+def test_page_source_for_file_and_folder(spark, odd, scratch_dir):
+    from contrail.streaming.review_pages import PAGE_FILES, page_source
+    assert page_source(spark, odd) == (odd, PAGE_FILES)
+    tables.review_pages(spark, odd).write.parquet(os.path.join(scratch_dir, "review_pages.parquet"))
+    assert page_source(spark, scratch_dir) == (os.path.join(scratch_dir, "review_pages.parquet"),
+                                                None)
