@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.operators.ranking import top_k_exact, top_k_with_ties
 
@@ -25,10 +26,18 @@ def _sparse(size, indices, values):
 
 
 def term_index(counts: DataFrame, term_col: str) -> DataFrame:
-    """(term_id, term): 0-based position of each distinct term in code-point order."""
-    terms = counts.select(term_col).distinct()
-    return terms.select((F.row_number().over(Window.orderBy(term_col)) - 1).cast("int")
-                        .alias("term_id"), term_col)
+    """(term_id, term): 0-based position of each distinct term in code-point order.
+
+    The distinct terms are sorted with range partitioning and numbered with
+    ``zipWithIndex``, which counts each sorted partition and offsets it, so no
+    single task ever holds the whole vocabulary.
+    """
+    spark = counts.sparkSession
+    terms = counts.select(term_col).distinct().orderBy(term_col)
+    numbered = terms.rdd.zipWithIndex().map(lambda pair: (int(pair[1]), pair[0][0]))
+    schema = T.StructType([T.StructField("term_id", T.IntegerType(), False),
+                           T.StructField(term_col, counts.schema[term_col].dataType)])
+    return spark.createDataFrame(numbered, schema)
 
 
 def document_vectors(cells: DataFrame, doc_col: str, vocab_size: int) -> DataFrame:
