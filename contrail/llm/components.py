@@ -10,22 +10,27 @@ from contrail.llm.scratch import Scratch
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the node's smallest neighbour."""
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+                        .alias("l")).select("l.*")
     least = both.groupBy("a").agg(F.min("b").alias("m"))
-    return (both.join(least, "a").where("b > a")
-            .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie a node and its smaller neighbours to the smallest of them (``a > b`` holds)."""
     least = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = links.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = links.join(least, "a").select(F.when(F.col("b") > F.col("m"), F.col("b")).otherwise(F.col("a")).alias("a"),
+                                          F.col("m").alias("b"))
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 
-def _print(links: DataFrame) -> tuple:
-    """A count and a sum that change when the links do."""
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _tangled(links: DataFrame) -> bool:
+    """Whether some node has two parents, or is a parent and a child."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+                        .alias("e")).select("e.*")
+    return not (ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+                .where("up > 1 or (up = 1 and down = 1)").isEmpty())
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -39,13 +44,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     now = scratch.save(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                                     F.least("a", "b").alias("b")).distinct())
-    seen = _print(now)
-    while seen[0]:
+    while _tangled(now):
         after = scratch.save(_small_star(_large_star(now)))
         scratch.discard(now)
-        now, before, seen = after, seen, _print(after)
-        if seen == before:
-            break
-    roots = now.select(F.col("b").alias("node")).distinct()
+        now = after
     return (now.select(F.col("a").alias("node"), F.col("b").alias("component"))
-            .unionByName(roots.select("node", F.col("node").alias("component"))))
+            .unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))

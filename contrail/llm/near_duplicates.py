@@ -185,7 +185,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     shared = (banded.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
               .where("least < most").select("band", "least"))
-    candidates = banded.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
+    # A document's leaders (one a band at most) are tied to the smallest of them at once.
+    led = (banded.join(shared, "band").where("doc_id <> least")
+           .groupBy("doc_id").agg(F.collect_set("least").alias("leaders")))
+    candidates = led.select(F.explode(F.array_append("leaders", F.col("doc_id"))).alias("a"),
+                            F.array_min("leaders").alias("b"))
     families = scratch.save(connected_components(candidates, scratch))
 
     sizes = (families.join(firsts.select(F.col("doc_id").alias("node"), "n_shingles").distinct(), "node")
