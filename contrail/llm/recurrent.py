@@ -11,7 +11,7 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 
-from contrail.llm.words import BYTE_VALUE, Block, _powers, mix
+from contrail.llm.words import BYTE_VALUE, Block, powers_of_step, mix
 
 WORD_ROWS, RUN_ROWS = 1 << 13, 1 << 15
 #: Character runs of a word: their length in bytes, and how many from its start.
@@ -57,7 +57,7 @@ def word_parts(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words of a block: which one each word is, their word rows, and their run rows (-1: none)."""
     distinct, at, which = np.unique(block.hashes, return_index=True, return_inverse=True)
     starts, lengths = block.starts[at], block.ends[at] - block.starts[at]
-    forward, back = _powers(len(block.data) + 1)
+    forward, back = powers_of_step(len(block.data) + 1)
     sums = np.zeros(len(block.data) + 1, np.uint64)
     np.cumsum(BYTE_VALUE[block.data] * forward[: len(block.data)], out=sums[1:])
     runs = np.full((len(distinct), RUNS), -1, np.int32)

@@ -39,7 +39,7 @@ IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _powers(n: int) -> list[np.ndarray]:
+def powers_of_step(n: int) -> list[np.ndarray]:
     """Powers 0 to n - 1 at least of the byte step and of its inverse."""
     if len(powers[0]) < n:
         size = max(n, BLOCK_BYTES + 1)
@@ -87,7 +87,7 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         begins[text_at] = True
         starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | begins[:-1]))
         ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | begins[1:])) + 1
-        forward, back = _powers(len(part) + 1)
+        forward, back = powers_of_step(len(part) + 1)
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(BYTE_VALUE[part] * forward[: len(part)], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * back[starts])
