@@ -218,6 +218,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each group of near duplicates, with all its columns; rows without an id stay."""
+    groups = near_duplicates(docs, id_col, text_col)
+    unlike = docs.join(groups.where("not kept").select(F.col("doc_id").alias("_gone")), F.col(id_col) == F.col("_gone"),
+                       "left_anti")
+    repeated = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("_again")).count().where("count > 1")
+    if repeated.isEmpty():
+        return unlike
+    again = F.col(id_col) == F.col("_again")
+    return unlike.join(repeated, again, "left_anti").unionByName(
+        unlike.join(repeated, again, "left_semi").dropDuplicates([id_col]))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: sets of 4-word shingles that overlap by 80%."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

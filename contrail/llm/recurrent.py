@@ -80,11 +80,17 @@ def windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def word_vectors(net: Network, word_rows: np.ndarray, run_rows: np.ndarray) -> np.ndarray:
+    """Inputs of each distinct word; the second one is the highest score among its character runs."""
     total = net.runs[run_rows[:, 0]]
+    most = total[:, 0].copy()
     for j in range(1, RUNS):
         some = np.flatnonzero(run_rows[:, j] >= 0)
-        total[some] += net.runs[run_rows[some, j]]
-    return net.words[word_rows] + total / np.maximum((run_rows >= 0).sum(axis=1, keepdims=True), 1)
+        run = net.runs[run_rows[some, j]]
+        total[some] += run
+        most[some] = np.maximum(most[some], run[:, 0])
+    vectors = net.words[word_rows] + total / np.maximum((run_rows >= 0).sum(axis=1, keepdims=True), 1)
+    vectors[:, 1] = most
+    return vectors
 
 
 def _pass(inputs: np.ndarray, live: np.ndarray, recur: np.ndarray, steps: range, tape: list | None) -> np.ndarray:
@@ -156,6 +162,7 @@ def gradients(net: Network, word_rows: np.ndarray, run_rows: np.ndarray, at: np.
         np.add.at(by_word, at.ravel(), flat)
         grads |= {f"rec_{side}": d_recur, f"bias_{side}": flat.sum(axis=0), f"in_{side}": vectors.T @ by_word}
         d_vectors += by_word @ getattr(net, f"in_{side}").T
+    d_vectors[:, 1] = 0
     grads["words"], grads["runs"] = np.zeros_like(net.words), np.zeros_like(net.runs)
     np.add.at(grads["words"], word_rows, d_vectors)
     shares = d_vectors / np.maximum((run_rows >= 0).sum(axis=1, keepdims=True), 1)

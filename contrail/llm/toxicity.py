@@ -19,7 +19,10 @@ from contrail.llm.words import blocks
 
 #: Most labelled documents that a network is fitted on; the rest only test it.
 FIT_DOCUMENTS = 6000
-PASSES, BATCH, RATE = 4, 256, 0.01
+#: Updates of the network, whatever the number of texts; windows in one; step size.
+UPDATES, BATCH, RATE = 120, 256, 0.01
+#: Step size of word and run vectors. Plain steps follow how often a word occurs, so rare ones aren't learned by heart.
+LOOKUP_RATE = 4.0
 #: Windows scored at once.
 SCORED = 2048
 
@@ -46,14 +49,16 @@ def _block_scores(net: rn.Network, block) -> np.ndarray:
     return scores
 
 
-def _score(batches: Iterator[pa.RecordBatch], net: rn.Network, empty: float) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], net: rn.Network, empty: float, text: str,
+           keep: list[str]) -> Iterator[pa.RecordBatch]:
+    """The columns ``keep`` and, last, the score of the column ``text``."""
     for batch in batches:
-        found = [_block_scores(net, block) for block in blocks(batch.column(batch.num_columns - 1))]
+        found = [_block_scores(net, block) for block in blocks(batch.column(text))]
         if found:
-            logit = np.clip(np.concatenate(found), -30, 30)
-            score = np.where(np.isneginf(np.concatenate(found)), empty, 1 / (1 + np.exp(-logit)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(score)],
-                                             names=[*batch.schema.names[:-1], "score"])
+            logit = np.concatenate(found)
+            score = np.where(np.isneginf(logit), empty, 1 / (1 + np.exp(-np.clip(logit, -30, 30))))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(score)],
+                                             names=[*keep, "_score"])
 
 
 def _log_odds(rows: np.ndarray, texts: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
@@ -91,9 +96,10 @@ def fit_network(texts: pa.Array, toxic: np.ndarray, seed: int = 5) -> rn.Network
         owners.append(np.repeat(pair // len(p[3]), (run >= 0).sum(axis=1)))
     runs = _log_odds(np.concatenate(rows), np.concatenate(owners), toxic, rn.RUN_ROWS)
     net = rn.fresh_network(rng, words, runs, -1.0)
-    memory = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in net.items()}
-    step = 0
-    for turn in range(PASSES):
+    memory = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in net.items()
+              if name not in ("words", "runs")}
+    step = turn = 0
+    while step < UPDATES:
         for _, (first_text, ptr, which, word_rows, run_rows) in seen:
             text, first, length = rn.windows(np.diff(ptr))
             if turn:
@@ -118,10 +124,14 @@ def fit_network(texts: pa.Array, toxic: np.ndarray, seed: int = 5) -> rn.Network
                                         toxic[first_text + text[pick]].astype(np.float32))
                 step += 1
                 for name, value in net.items():
+                    if name in ("words", "runs"):
+                        value -= LOOKUP_RATE * grads[name]
+                        continue
                     mean, square = memory[name]
                     mean += 0.1 * (grads[name] - mean)
                     square += 0.01 * (grads[name] ** 2 - square)
                     value -= RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
+        turn += 1
     return net
 
 
@@ -130,34 +140,52 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def fit_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  fit_documents: int = FIT_DOCUMENTS) -> tuple[rn.Network, float]:
+    """A network fitted on labelled texts, and their share of toxic ones.
+
+    ``labels(doc_id, toxic)`` marks some documents with 0 or 1. At most
+    ``fit_documents`` of those that are not held out, chosen by a hash of the
+    id, are used; this bounds what reaches the driver.
+    """
+    picked = (labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out(F.col("doc_id")))
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents))
+    sample = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+              .join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", "text").toArrow()
+              .sort_by([("doc_id", "ascending"), ("text", "ascending")]))
+    toxic = sample.column("toxic").to_numpy().astype(np.int64)
+    texts = pa.concat_arrays([pa.array([], sample.schema.field("text").type), *sample.column("text").chunks])
+    return fit_network(texts, toxic), float((toxic.sum() + 1) / (len(toxic) + 2))
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
     """Score every document: ``doc_id, held_out, score, predicted``, one row per row of ``docs``.
 
-    ``labels(doc_id, toxic)`` marks some documents with 0 or 1. At most
-    ``fit_documents`` of them that are not held out, chosen by a hash of the
-    id, train the network; this is the only sample, and it bounds what reaches
-    the driver. Scores depend on texts alone.
+    The network is fitted by ``fit_on_labels``; scores depend on texts alone.
 
     Defined cases: a null or wordless text scores the share of toxic labels; a
     null id is not held out; null labels are left out; without labels of both
     kinds every text scores about that share; rows that repeat an id are scored
-    each by its own text; other columns are not read.
+    each by its own text; an empty table gives no rows; other columns are not
+    read.
     """
-    picked = (labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out(F.col("doc_id")))
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents))
+    net, share = fit_on_labels(docs, labels, id_col, text_col, fit_documents)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    sample = (texts.join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", "text").toArrow()
-              .sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks())
-    toxic = sample.column("toxic").to_numpy().astype(np.int64)
-    column = sample.column("text").combine_chunks() if len(toxic) else pa.array([], pa.string())
-    net = fit_network(column, toxic)
-    share = float((toxic.sum() + 1) / (len(toxic) + 2))
-    kind = dict(docs.dtypes)[id_col]
-    scored = texts.mapInArrow(partial(_score, net=net, empty=share), f"doc_id {kind}, score double")
-    return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
-                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = texts.mapInArrow(partial(_score, net=net, empty=share, text="text", keep=["doc_id"]),
+                              f"doc_id {dict(texts.dtypes)['doc_id']}, _score double")
+    return scored.select(
+        "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), F.col("_score").alias("score"),
+        (F.col("_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score under 0.5, with all their columns."""
+    net, share = fit_on_labels(docs, labels, id_col, text_col)
+    schema = docs.limit(0).withColumn("_score", F.lit(0.0)).schema
+    scored = docs.mapInArrow(partial(_score, net=net, empty=share, text=text_col, keep=docs.columns), schema)
+    return scored.where("_score < 0.5").drop("_score")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
