@@ -18,7 +18,7 @@ from contrail.llm import recurrent as rn
 from contrail.llm.words import blocks
 
 #: Most labelled documents that a network is fitted on; the rest only test it.
-FIT_DOCUMENTS = 6000
+FIT_DOCUMENTS = 4000
 #: Updates of the network, whatever the number of texts; windows in one; step size.
 UPDATES, BATCH, RATE = 120, 256, 0.01
 #: Step size of word and run vectors. Plain steps follow how often a word occurs, so rare ones aren't learned by heart.
@@ -61,13 +61,14 @@ def _score(batches: Iterator[pa.RecordBatch], net: rn.Network, empty: float, tex
                                              names=[*keep, "_score"])
 
 
-def _log_odds(rows: np.ndarray, texts: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
-    """How much likelier a toxic text holds each hashed row than another text, smoothed."""
-    pairs = np.unique(rows.astype(np.int64) * len(toxic) + texts)
-    row, label = pairs // len(toxic), toxic[pairs % len(toxic)]
-    bad, good = (np.bincount(row[label == k], minlength=size) for k in (1, 0))
+def _log_odds(held: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How much likelier a toxic text holds each hashed row than another text, smoothed.
+
+    ``held`` counts the texts with each row: first those that aren't toxic, then the toxic ones.
+    """
     share = toxic.mean()
-    return np.clip(np.log((bad + 4 * share) / (good + 4 * (1 - share))) - np.log(share / (1 - share)), -4, 4)
+    odds = np.log((held[1] + 4 * share) / (held[0] + 4 * (1 - share)))
+    return np.clip(odds - np.log(share / (1 - share)), -4, 4)
 
 
 def fit_network(texts: pa.Array, toxic: np.ndarray, seed: int = 5) -> rn.Network:
@@ -77,30 +78,24 @@ def fit_network(texts: pa.Array, toxic: np.ndarray, seed: int = 5) -> rn.Network
     random window of each text that isn't toxic.
     """
     rng = np.random.default_rng(seed)
-    parts, offset, word_at = [], 0, []
-    for block in blocks(texts):
-        which, word_rows, run_rows = rn.word_parts(block) if len(block.hashes) else (None, None, None)
-        parts.append((block.first, block.ptr, which, word_rows, run_rows))
-    words, runs = np.zeros(rn.WORD_ROWS), np.zeros(rn.RUN_ROWS)
-    seen = [(np.repeat(np.arange(len(p[1]) - 1), np.diff(p[1])) + p[0], p) for p in parts if p[2] is not None]
-    if not seen or not 0 < toxic.sum() < len(toxic):
+    parts = [(block.first, block.ptr, *rn.word_parts(block)) for block in blocks(texts) if len(block.hashes)]
+    word_texts, run_texts = np.zeros((2, rn.WORD_ROWS)), np.zeros((2, rn.RUN_ROWS))
+    if not parts or not 0 < toxic.sum() < len(toxic):
         share = (toxic.sum() + 1) / (len(toxic) + 2)
-        return rn.fresh_network(rng, words, runs, float(np.log(share / (1 - share))))
-    text_of = np.concatenate([s[0] for s in seen])
-    words = _log_odds(np.concatenate([p[3][p[2]] for _, p in seen]), text_of, toxic, rn.WORD_ROWS)
-    rows, owners = [], []
-    for owner, p in seen:
-        pair = np.unique(owner * len(p[3]) + p[2])
-        run = p[4][pair % len(p[3])]
-        rows.append(run[run >= 0])
-        owners.append(np.repeat(pair // len(p[3]), (run >= 0).sum(axis=1)))
-    runs = _log_odds(np.concatenate(rows), np.concatenate(owners), toxic, rn.RUN_ROWS)
+        return rn.fresh_network(rng, word_texts[0], run_texts[0], float(np.log(share / (1 - share))))
+    for first_text, ptr, which, word_rows, run_rows in parts:
+        owner = np.repeat(np.arange(len(ptr) - 1), np.diff(ptr))
+        for counts, rows in ((word_texts, word_rows[:, None]), (run_texts, run_rows)):
+            row = rows[which]
+            pairs = np.unique((owner[:, None] * counts.shape[1] + row)[row >= 0])
+            np.add.at(counts, (toxic[first_text + pairs // counts.shape[1]], pairs % counts.shape[1]), 1)
+    words, runs = _log_odds(word_texts, toxic), _log_odds(run_texts, toxic)
     net = rn.fresh_network(rng, words, runs, -1.0)
     memory = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in net.items()
               if name not in ("words", "runs")}
     step = turn = 0
     while step < UPDATES:
-        for _, (first_text, ptr, which, word_rows, run_rows) in seen:
+        for first_text, ptr, which, word_rows, run_rows in parts:
             text, first, length = rn.windows(np.diff(ptr))
             if turn:
                 vectors = rn.word_vectors(net, word_rows, run_rows)
