@@ -26,7 +26,7 @@ def canonical_lines(text: Column) -> Column:
     """
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{M}\p{N}\n]+", " ")
     alike = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENT_WORDS.items(), plain)
-    return F.filter(F.transform(F.split(alike, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(alike, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def known_digests(spark: SparkSession, texts: dict[str, list[str]]) -> DataFrame:
