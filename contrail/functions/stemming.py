@@ -35,8 +35,12 @@ def _is_consonant(w: str, i: int) -> bool:
     c = w[i]
     if c in _VOWELS:
         return False
-    if c == "y":
-        return i == 0 or not _is_consonant(w, i - 1)
+    if c == "y":  # in a run of y's, consonants and vowels take turns
+        first = i
+        while first > 0 and w[first - 1] == "y":
+            first -= 1
+        starts_consonant = first == 0 or w[first - 1] in _VOWELS
+        return starts_consonant == ((i - first) % 2 == 0)
     return True
 
 

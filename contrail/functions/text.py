@@ -12,16 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The outer loop is possessive: Java's regex engine would otherwise keep a
-# backtracking frame per character and overflow the stack on very long tokens.
+# The loops are possessive: Java's regex engine would otherwise keep a
+# backtracking frame per repeat and overflow the stack on very long tokens.
 TOKEN_PATTERN = (
-    r"(?:[\p{L}\p{M}]+(?:['’.][\p{L}\p{M}]+)*"
-    r"|\p{Nd}+(?:['’.,]\p{Nd}+)*"
+    r"(?:[\p{L}\p{M}]+(?:['’.][\p{L}\p{M}]+)*+"
+    r"|\p{Nd}+(?:['’.,]\p{Nd}+)*+"
     r"|_)++"
 )
 
 # The same rule for engines without possessive quantifiers (RE2, used by DuckDB).
-TOKEN_PATTERN_RE2 = TOKEN_PATTERN[:-1]
+TOKEN_PATTERN_RE2 = TOKEN_PATTERN.replace("*+", "*").replace("++", "+")
 
 DIGIT_PATTERN = r"\p{Nd}"
 

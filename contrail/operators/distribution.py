@@ -88,13 +88,12 @@ def gaussian_density(df: DataFrame, value_col: str, group: str, points: int = 51
     mean = stats.select("_g", (F.col("_s1") / F.col("_m")).alias("_mean"), "_m")
     dev = counts.join(mean, "_g").groupBy("_g", "_m").agg(
         F.sum(F.col("_c") * (F.col("_v") - F.col("_mean")) ** 2).alias("_ss"))
-    sd = dev.select("_g", "_m", F.sqrt(F.col("_ss") / (F.col("_m") - 1)).alias("_sd"))
+    sd = dev.select("_g", "_m", F.coalesce(F.sqrt(F.try_divide("_ss", F.col("_m") - 1)), F.lit(0.0)).alias("_sd"))
     quart = _quantile_from_counts(counts, ["_g"], "_v", "_c", [0.25, 0.75])
     bw = sd.join(quart, "_g").withColumn("_iqr", F.col("q1") - F.col("q0"))
     lo = F.least(F.col("_sd"), F.col("_iqr") / 1.34)
     h = F.lit(0.9) * lo * F.pow(F.col("_m"), F.lit(-0.2))
-    h_sd = F.lit(0.9) * F.col("_sd") * F.pow(F.col("_m"), F.lit(-0.2))
-    bw = bw.withColumn("_h", F.when(h > 0, h).when(h_sd > 0, h_sd).otherwise(F.lit(1.0)))
+    bw = bw.withColumn("_h", F.when(h > 0, h).when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0)))
     lo_v, hi_v = counts.agg(F.min("_v"), F.max("_v")).first()
     if lo_v is None:
         return vals.select(F.col("_g").alias(group), F.lit(0).alias("point"), F.lit(0.0).alias("x"),

@@ -18,9 +18,6 @@ from pyspark.sql import types as T
 
 from contrail.functions.numeric import is_finite, log_offset
 
-# A string predictor with more levels than this is almost surely an id.
-MAX_LEVELS = 1000
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -60,11 +57,6 @@ def fit_recipe(train: DataFrame, recipe: Recipe) -> FittedRecipe:
         long = train.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in strings])).alias("_cv"))
         distinct = long.select("_cv.c", "_cv.v").where(F.col("v").isNotNull()).distinct()
-        counts = {r["c"]: r["n"] for r in distinct.groupBy("c").count().withColumnRenamed(
-            "count", "n").collect()}
-        too_many = {c: n for c, n in counts.items() if n > MAX_LEVELS}
-        if too_many:
-            raise ValueError(f"string predictors with too many levels (ids?): {too_many}")
         for r in distinct.collect():
             levels[r["c"]].append(r["v"])
         for c in levels:

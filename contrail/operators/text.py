@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.text import has_digit, ngram_structs, word_tokens
-from contrail.operators.joins import broadcast_if_small
 
 
 def tokenize(df: DataFrame, text_col: str, keep: Sequence[str] = (),
@@ -45,7 +44,7 @@ def remove_stop_words(df: DataFrame, stop_words: DataFrame, term_col: str = "ter
                       word_col: str = "word") -> DataFrame:
     """Drops rows whose term equals a stop word (an anti-join on the lexicon)."""
     lexicon = stop_words.select(F.col(word_col).alias("_stop")).where(F.col("_stop").isNotNull())
-    lexicon = broadcast_if_small(lexicon.distinct())
+    lexicon = lexicon.distinct()
     return df.join(lexicon, df[term_col] == lexicon["_stop"], "left_anti")
 
 
@@ -84,7 +83,6 @@ def _substring_hits(tokens: DataFrame, vocabulary: DataFrame, token_col: str,
         ).otherwise(F.array().cast("array<string>")),
     ))
     cand = tokens.select(token_col).distinct().select(token_col, F.explode(subs).alias("_sub"))
-    vocab = broadcast_if_small(vocab)
     return cand.join(vocab, cand["_sub"] == vocab["_v"], "left_semi").select(token_col).distinct()
 
 

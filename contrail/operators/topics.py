@@ -47,13 +47,9 @@ def document_vectors(cells: DataFrame, doc_col: str, vocab_size: int) -> DataFra
     return per_doc.select(doc_col, _sparse(F.lit(vocab_size), "_i", "_v").alias("features"))
 
 
-def fit_lda(vectors: DataFrame, k: int, seed: int = 1234, max_iter: int = 50,
-            optimizer: str = "online"):
-    n_docs = vectors.count()
-    fraction = min(1.0, max(0.05, 64.0 / max(n_docs, 1)))
-    lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer=optimizer, featuresCol="features",
-              subsamplingRate=fraction)
-    return lda.fit(vectors)
+def fit_lda(vectors: DataFrame, k: int, seed: int = 1234, max_iter: int = 50):
+    """Expectation maximisation, which reads every document in every pass."""
+    return LDA(k=k, seed=seed, maxIter=max_iter, optimizer="em", featuresCol="features").fit(vectors)
 
 
 def topic_terms(model, index: DataFrame, term_col: str) -> DataFrame:

@@ -53,7 +53,7 @@ s AS (
 h AS (
   SELECT g, m, CASE WHEN 0.9 * least(sd, iqr / 1.34) * pow(m, -0.2) > 0
                     THEN 0.9 * least(sd, iqr / 1.34) * pow(m, -0.2)
-                    WHEN 0.9 * sd * pow(m, -0.2) > 0 THEN 0.9 * sd * pow(m, -0.2)
+                    WHEN sd > 0 THEN sd
                     ELSE 1.0 END AS h
   FROM s),
 grid AS (SELECT h.g, h.m, h.h, CAST(p.point AS INTEGER) AS point, r.lo + p.point * r.step AS gx

@@ -60,6 +60,9 @@ TUNED_FOREST_SEED = 114
 ELASTIC_NET_PENALTIES = (1e-10, 1e-5, 1.0)
 ELASTIC_NET_MIXTURES = (0.0, 0.5, 1.0)
 FOREST_MIN_N = (2, 21, 40)
+# Most training rows that one cross-validated forest learns from. Trees are grown
+# to pure leaves, so a fit's time follows its rows; all held-out rows are scored.
+FOREST_FIT_ROWS = 2000
 PARALLEL_FITS = 8
 
 
@@ -116,7 +119,7 @@ def _default_forest_candidate() -> Candidate:
     def make(feats):
         mtry = max(1, int(math.floor(math.sqrt(len(feats)))))
         return forest(FOREST_TREES, mtry, FOREST_MIN_NODE, FOREST_SEED), []
-    return Candidate("forest_default", "default", TRIMMED, make)
+    return Candidate("forest_default", "default", TRIMMED, make, fit_rows=FOREST_FIT_ROWS)
 
 
 UNTUNED_RUNS = {
@@ -168,10 +171,11 @@ def forest_candidates(n_columns: int) -> list[Candidate]:
                 if mtry > len(feats):
                     use = len(feats)
                     warn.append(f"mtry {mtry} exceeds the {len(feats)} predictors; clamped to {use}")
-                # a node of min_n rows may still be split: children keep at least half of it
-                return forest(TUNED_FOREST_TREES, use, max(1, min_n // 2), TUNED_FOREST_SEED), warn
+                # Spark bounds children, not the node that splits: with half of min_n in each
+                # child, no smaller node splits, and one of min_n rows only if it does so evenly.
+                return forest(TUNED_FOREST_TREES, use, (min_n + 1) // 2, TUNED_FOREST_SEED), warn
             out.append(Candidate("forest", f"min_n={min_n},mtry={mtry}", TRIMMED, make,
-                                 {"min_n": min_n, "mtry": mtry}))
+                                 {"min_n": min_n, "mtry": mtry}, fit_rows=FOREST_FIT_ROWS))
     return out
 
 

@@ -54,13 +54,10 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
 def field_rows(parsed: DataFrame) -> DataFrame:
     """(page_id, field, position, value): every matching node, in document order."""
-    parts = [parsed.select("page_id", F.lit(name).alias("field"),
-                           F.posexplode(name).alias("position", "value"))
-             for name in REVIEW_FIELDS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("position", (F.col("position") + 1).cast("int"))
+    every = F.concat(*[F.transform(name, lambda value, i, name=name: F.struct(
+        F.lit(name).alias("field"), (i + 1).cast("int").alias("position"), value.alias("value")))
+        for name in REVIEW_FIELDS])
+    return parsed.select("page_id", F.explode(every).alias("node")).select("page_id", "node.*")
 
 
 def raw_records(parsed: DataFrame) -> DataFrame:

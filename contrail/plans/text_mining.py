@@ -66,8 +66,9 @@ def vocabulary_top_with_ties(word_counts: DataFrame, k: int = 800) -> DataFrame:
 
 def vocabulary_first_n(word_counts: DataFrame, k: int = 4000) -> DataFrame:
     """Exactly the first k terms by count descending, then term by code point."""
-    return top_k_exact(word_counts.select("term", "n"), [], [F.desc("n"), F.asc("term")], k,
-                       rank_col="rank")
+    order = [F.desc("n"), F.asc("term")]
+    first = word_counts.select("term", "n").orderBy(*order).limit(k)
+    return top_k_exact(first, [], order, k, rank_col="rank")
 
 
 def class_vocabularies(labelled: DataFrame, stop_words: DataFrame,
@@ -282,10 +283,10 @@ def header_samples(spark: SparkSession, data_dir: str, seed: int = 2024, size: i
     """
     reviews = label_reviews(tables.reviews(spark, data_dir).select("review_id", "header", "rating"))
     rows = reviews.where(F.col("sentiment").isNotNull() & ~F.col("header").contains(boilerplate))
-    pool_size = F.when(F.col("sentiment") == NEGATIVE, negative_pool).otherwise(positive_pool)
-    limit = max(negative_pool, positive_pool)
-    pool = top_k_exact(rows, ["sentiment"], [F.asc("review_id")], limit, rank_col="_pos")
-    pool = pool.where(F.col("_pos") <= pool_size)
+    negative, positive = (
+        rows.where(F.col("sentiment") == sentiment).orderBy("review_id").limit(size)
+        for sentiment, size in ((NEGATIVE, negative_pool), (POSITIVE, positive_pool)))
+    pool = negative.unionByName(positive)
     key = F.md5(F.concat(F.lit(f"{seed}:"), F.col("review_id").cast("string")))
     drawn = top_k_exact(pool.withColumn("_key", key), ["sentiment"],
                         [F.asc("_key"), F.asc("review_id")], size)

@@ -111,9 +111,9 @@ class _FieldParser(HTMLParser):
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
-                for _, buffers, _ in self.stack[i:]:
-                    for b in buffers:
-                        self.open_buffers.remove(b)
+                # open buffers follow the stack, so the closed nodes' buffers are the last ones
+                closed = sum(len(buffers) for _, buffers, _ in self.stack[i:])
+                del self.open_buffers[len(self.open_buffers) - closed:]
                 del self.stack[i:]
                 return
 
@@ -152,4 +152,6 @@ def _page_fields_udf(html: pd.Series) -> pd.DataFrame:
 def review_fields(html: str | Column) -> Column:
     """Struct of arrays: ``rating``, ``date``, ``header``, ``body`` texts in document
     order and, for each, ``<field>_keys`` with the enclosing review key."""
-    return _page_fields_udf(F.col(html) if isinstance(html, str) else html)
+    # Spark copies a deterministic expression into every filter and column that uses it.
+    parse_once = _page_fields_udf.asNondeterministic()
+    return parse_once(F.col(html) if isinstance(html, str) else html)

@@ -26,8 +26,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers of the table at ``path``, ascending."""
+def versions(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
+    """Version numbers of the table at ``path``, ascending; also those of failed writes if not ``committed``."""
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -36,7 +36,7 @@ def versions(spark: SparkSession, path: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if not committed or fs.exists(marker):
                 out.append(int(name[len(VERSION_PREFIX):]))
     return sorted(out)
 
@@ -52,9 +52,12 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_next(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Writes ``df`` as the next version and returns a reader of it."""
+    """Writes ``df`` as the next version and returns a reader of it.
+
+    A write that failed leaves a folder without a marker; its number is not used again.
+    """
     spark = df.sparkSession
-    vs = versions(spark, path)
+    vs = versions(spark, path, committed=False)
     target = version_path(path, (vs[-1] if vs else 0) + 1)
     out = df.repartition(partitions) if partitions else df
     out.write.mode("errorifexists").parquet(target)

@@ -95,7 +95,8 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bookings")
+    """All booking columns of the file, those beyond the declared ones included."""
+    return read_with_extras(spark, table_path(data_dir, "bookings"), BOOKINGS_SCHEMA)
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
