@@ -14,6 +14,7 @@ Layout:
   resampling, recipes, metrics, models, topics)
 * ``plans``     -- the named jobs, each taking ``(spark, data_dir)``
 * ``streaming`` -- incremental ingestion of review pages
+* ``llm``       -- operators that prepare text corpora for language models
 """
 
 __version__ = "0.1.0"

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
 from contrail.functions.numeric import is_nonfinite, log_offset
 from contrail.operators.distribution import equal_width_histogram, gaussian_density
 from contrail.operators import profile
+from contrail.plans.loading import load_bookings
 from contrail.sources import tables
 
 ID_COLUMN = "booking_id"
@@ -86,3 +86,17 @@ def nonfinite_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                       "log_purchase_lead")
 
 
+def route_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets (route and booking origin) ranked by the share of bookings completed.
+
+    Markets are counted per distinct rate first, so the running count behind
+    the rank covers rates and not markets.
+    """
+    market = load_bookings(spark, data_dir).groupBy("route", "booking_origin").agg(
+        F.count(F.lit(1)).alias("n_bookings"), F.count_if(F.col(OUTCOME) == 1).alias("n_complete"))
+    market = market.withColumn("completion_rate", F.col("n_complete") / F.col("n_bookings"))
+    higher = Window.orderBy(F.desc("completion_rate")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = market.groupBy("completion_rate").count().select(
+        "completion_rate", (F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1).cast("int").alias("rank"))
+    return market.join(ranks, "completion_rate").select(
+        "route", "booking_origin", "n_bookings", "n_complete", "completion_rate", "rank")

@@ -85,3 +85,13 @@ FROM (SELECT DISTINCT * FROM bookings)
 WHERE isnan({_log('length_of_stay')}) OR isinf({_log('length_of_stay')})
    OR isnan({_log('purchase_lead')}) OR isinf({_log('purchase_lead')})
 """
+
+ROUTE_CONVERSION_RATES_SQL = """
+WITH clean AS (SELECT DISTINCT * FROM bookings WHERE booking_complete IN (0, 1)),
+     market AS (SELECT route, booking_origin, count(*) AS n_bookings,
+                       count(*) FILTER (WHERE booking_complete = 1) AS n_complete
+                FROM clean GROUP BY route, booking_origin)
+SELECT route, booking_origin, n_bookings, n_complete, n_complete / n_bookings AS completion_rate,
+       CAST(rank() OVER (ORDER BY n_complete / n_bookings DESC) AS INTEGER) AS rank
+FROM market
+"""

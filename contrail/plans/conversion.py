@@ -62,7 +62,7 @@ ELASTIC_NET_MIXTURES = (0.0, 0.5, 1.0)
 FOREST_MIN_N = (2, 21, 40)
 # Most training rows that one cross-validated forest learns from. Trees are grown
 # to pure leaves, so a fit's time follows its rows; all held-out rows are scored.
-FOREST_FIT_ROWS = 2000
+FOREST_FIT_ROWS = 500
 PARALLEL_FITS = 8
 
 

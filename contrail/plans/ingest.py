@@ -165,3 +165,13 @@ def ingested_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     stop = tables.stop_words(spark, data_dir)
     labelled = tm.labelled_rows(current.withColumnRenamed(KEY, "review_id"))
     return tm.distinctive_terms(tm.clean_word_counts(labelled, stop), 20)
+
+
+def review_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating and share of negative reviews of each month, over current reviews."""
+    current = current_reviews(clean_records(raw_records(parse_pages(_pages(spark, data_dir)))))
+    rated = F.count("rating")
+    return (current.where(F.col("date").isNotNull())
+            .groupBy(F.trunc("date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_reviews"), rated.alias("n_rated"), F.avg("rating").alias("mean_rating"),
+                 F.try_divide(F.count_if(F.col("rating") < 7).cast("double"), rated).alias("negative_share")))

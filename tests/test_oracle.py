@@ -39,6 +39,7 @@ CASES = [
     (bp.lead_time_histogram, bp_sql.LEAD_TIME_HISTOGRAM_SQL),
     (bp.lead_time_density, bp_sql.LEAD_TIME_DENSITY_SQL),
     (bp.flight_duration_density, bp_sql.FLIGHT_DURATION_DENSITY_SQL),
+    (bp.route_conversion_rates, bp_sql.ROUTE_CONVERSION_RATES_SQL),
     (bp.nonfinite_rows, bp_sql.NONFINITE_ROWS_SQL),
     (cv.stratified_split, cv_sql.STRATIFIED_SPLIT_SQL),
     (cv.stratified_folds, cv_sql.STRATIFIED_FOLDS_SQL),
