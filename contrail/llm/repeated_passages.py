@@ -6,7 +6,9 @@ of a paragraph is the least hash of its 5-word shingles. Neighbouring
 paragraphs mostly share it, which leaves one signature row for some 20 words.
 The band key is the 25-word block before or after that shingle; one of the two
 lies inside any 50 words that hold the shingle, so exact copies always collide.
-Colliding documents are compared word by word.
+Colliding documents are compared word by word with the first one of them. Where
+that one has the block but not the passage, all paragraphs around the block are
+keyed in full, so that the others still find one another.
 """
 
 from __future__ import annotations
@@ -116,18 +118,61 @@ def _copied(words: np.ndarray, source: np.ndarray, shifts: list[int]) -> list[tu
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shared passages of each pair, and blocks shared outside of them (``BLOCK`` words long)."""
     for batch in batches:
         rows = []
-        columns = [batch.column(c).to_pylist() for c in ("doc_id", "digest", "copy_of", "shifts", "words", "source")]
-        for doc_id, digest, copy_of, shifts, words, source in zip(*columns):
-            rows += [(doc_id, digest, copy_of, *found) for found in _copied(
-                np.frombuffer(words, np.uint32), np.frombuffer(source, np.uint32), shifts)]
+        columns = [batch.column(c).to_pylist()
+                   for c in ("doc_id", "digest", "copy_of", "starts", "lead_starts", "words", "source")]
+        for doc_id, digest, copy_of, starts, lead_starts, words, source in zip(*columns):
+            ranges = _copied(np.frombuffer(words, np.uint32), np.frombuffer(source, np.uint32),
+                             [start - lead for start, lead in zip(starts, lead_starts)])
+            ranges += [(start, start + BLOCK) for start in starts
+                       if not any(first <= start and start + BLOCK <= last for first, last in ranges)]
+            rows += [(doc_id, digest, copy_of, *found) for found in ranges]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
                 (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
             names=["doc_id", "digest", "copy_of", "first", "last"])
 
 
+def _key_paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of all whole paragraphs that hold one of a document's blocks, and where they start."""
+    for batch in batches:
+        ids, keys, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for doc_id, held, packed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "blocks", "words"))):
+            words = np.frombuffer(packed, np.uint32).astype(np.uint64)
+            at = np.unique(np.add.outer(np.array(held), np.arange(BLOCK - PARAGRAPH, 1)))
+            at = at[(at >= 0) & (at + PARAGRAPH <= len(words))]
+            forward, back = powers_of_step(len(words) + 1)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words) * forward[: len(words)])])
+            key, first = np.unique(mix((sums[at + PARAGRAPH] - sums[at]) * back[at]), return_index=True)
+            ids.append(np.full(len(key), doc_id))
+            keys.append(key)
+            starts.append(at[first])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(ids)), pa.array(np.concatenate(keys).view(np.int64)),
+             pa.array(np.concatenate(starts).astype(np.int32))], names=["doc_id", "key", "start"])
+
+
+def _meetings(keys: DataFrame) -> DataFrame:
+    """Each document with the first one that has a key of it, and where both have their common keys."""
+    shared = (keys.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("lead"), F.max("doc_id").alias("most"))
+              .where("lead.doc_id < most").select("key", F.col("lead.doc_id").alias("copy_of"),
+                                                  F.col("lead.start").alias("lead_start")))
+    return (keys.join(shared, "key").where("doc_id <> copy_of")
+            .groupBy("doc_id", "copy_of").agg(F.collect_set(F.struct("start", "lead_start")).alias("meet"))
+            .select("doc_id", "copy_of", F.col("meet.start").alias("starts"),
+                    F.col("meet.lead_start").alias("lead_starts")))
+
+
+def _compared(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """What ``_verify`` finds in the pairs of ``_meetings``."""
+    return (pairs.join(words, "doc_id")
+            .join(words.select(F.col("doc_id").alias("copy_of"), F.col("words").alias("source")), "copy_of")
+            .select("doc_id", "digest", "copy_of", "starts", "lead_starts", "words", "source")
+            .mapInArrow(_verify, "doc_id long, digest long, copy_of long, first int, last int"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       bands: int = BANDS) -> DataFrame:
     """Documents that share a passage of 50 words or more with another one.
@@ -152,22 +197,20 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                                            "doc_id long, keys array<long>, starts array<int>"))
     keys = signed.select("doc_id", F.explode(F.arrays_zip("keys", "starts")).alias("k")).select(
         "doc_id", F.col("k.keys").alias("key"), F.col("k.starts").alias("start"))
-    shared = (keys.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("lead"), F.max("doc_id").alias("most"))
-              .where("lead.doc_id < most").select("key", F.col("lead.doc_id").alias("copy_of"),
-                                                  F.col("lead.start").alias("lead_start")))
-    pairs = scratch.save(keys.join(shared, "key").where("doc_id <> copy_of")
-                         .groupBy("doc_id", "copy_of").agg(F.collect_set(F.col("start") - F.col("lead_start")).alias("shifts")))
+    pairs = scratch.save(_meetings(keys))
     scratch.discard(signed)
     involved = pairs.select(F.explode(F.array("doc_id", "copy_of")).alias("doc_id")).distinct()
     words = scratch.save(
         texts.join(involved, "doc_id", "left_semi").select("doc_id", F.xxhash64("text").alias("digest"), "text")
         .mapInArrow(_carry_words, "doc_id long, digest long, words binary")
         .groupBy("doc_id").agg(F.max(F.struct("digest", "words")).alias("w")).select("doc_id", "w.*"))
-    compared = (pairs.join(words, "doc_id")
-                .join(words.select(F.col("doc_id").alias("copy_of"), F.col("words").alias("source")), "copy_of")
-                .select("doc_id", "digest", "copy_of", "shifts", "words", "source"))
-    found = scratch.save(compared.mapInArrow(
-        _verify, "doc_id long, digest long, copy_of long, first int, last int"))
+    compared = scratch.save(_compared(pairs, words))
+    passage = F.col("last") - F.col("first") >= PARAGRAPH
+    blocks_only = compared.where(~passage).groupBy("doc_id").agg(F.collect_set("first").alias("blocks"))
+    paragraphs = blocks_only.join(words, "doc_id").select("doc_id", "blocks", "words").mapInArrow(
+        _key_paragraphs, "doc_id long, key long, start int")
+    later = scratch.save(_compared(_meetings(scratch.save(paragraphs)), words))
+    found = compared.unionByName(later).where(passage)
     groups = connected_components(found.select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b")), scratch)
     cuts = found.groupBy("doc_id").agg(F.first("digest").alias("digest"), F.sort_array(F.collect_set(
         F.struct("first", "last", "copy_of"))).alias("removals"))

@@ -80,6 +80,21 @@ def test_repeated_passages(docs):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passage_is_found_where_the_first_documents_hold_only_parts_of_it(spark):
+    from contrail.llm.repeated_passages import repeated_passages
+
+    passage = prose(21, 50).split()
+    texts = [" ".join(passage[:40]) + " " + prose(22, 30), prose(23, 30) + " " + " ".join(passage[10:]),
+             *(f"{prose(s, 30)} {' '.join(passage)} {prose(s + 10, 30)}" for s in (24, 25, 26))]
+    table = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = by_id(table, "component_id", "removals")
+    assert {i: group for i, (group, _) in found.items()} == {2: 2, 3: 2, 4: 2}
+    assert found[2][1] == []
+    for i in (3, 4):
+        (first, last, source), = found[i][1]
+        assert source == 2 and 25 <= first <= 30 and 80 <= last <= 85
+
+
 def test_source_mix(docs):
     from contrail.llm.curriculum import in_training_order, mix_sources, targets
 
