@@ -247,7 +247,8 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id
         F.col("removals.first").alias("_cut_first"), F.col("removals.last").alias("_cut_last"))
     text = F.col(text_col)
     joined = docs.join(cuts, (F.col(id_col) == F.col("_cut_id")) & (F.xxhash64(text) == F.col("_cut_digest")), "left")
-    cut_words = F.pandas_udf(_cut_words, "string")
+    # Declared nondeterministic, so that the filter below reads its result and doesn't compute it again.
+    cut_words = F.pandas_udf(_cut_words, "string").asNondeterministic()
     cut = joined.withColumn(text_col, cut_words(text, "_cut_first", "_cut_last"))
     return cut.where(F.col("_cut_id").isNull() | text.rlike("[^ \\t-\\r]")).select(*docs.columns)
 
