@@ -1,14 +1,15 @@
 """Find and cut passages that documents copy from one another.
 
 Copied paragraphs are often pasted into the middle of others, so line breaks
-cannot delimit them: every run of 50 words counts as a paragraph. The min-hash
-of a paragraph is the least hash of its 5-word shingles. Neighbouring
-paragraphs mostly share it, which leaves one signature row for some 20 words.
-The band key is the 25-word block before or after that shingle; one of the two
-lies inside any 50 words that hold the shingle, so exact copies always collide.
-Colliding documents are compared word by word with the first one of them. Where
-that one has the block but not the passage, all paragraphs around the block are
-keyed in full, so that the others still find one another.
+cannot delimit them: every run of 50 words counts as a paragraph. Its min-hash
+values are the runs of 8 words with the least hash, one for each of several hash
+functions. Neighbouring paragraphs mostly share them, which leaves one value of
+a function for some 20 words. Each value is a band of its own, so a changed word
+hides a paragraph only if it falls into the least run of every function.
+Documents with a common value are compared word by word, in whole, with the first
+one of them. Where that one has the value but not the passage, all paragraphs
+around it are keyed again, by their whole text and by pairs of min-hash values, so
+that the others still find one another.
 """
 
 from __future__ import annotations
@@ -27,13 +28,15 @@ from contrail.llm.scratch import Scratch
 from contrail.llm.words import blocks, constants, mix, powers_of_step
 
 SHINGLE, PARAGRAPH = 5, 50
-BLOCK = PARAGRAPH // 2
 #: Shingles of a paragraph, and how many of them two paragraphs share at a
 #: Jaccard similarity of 0.8: shared / (2 * all - shared) >= 0.8.
 SHINGLES = PARAGRAPH - SHINGLE + 1
 SHARED = -(-8 * SHINGLES // 9)
-#: Hash functions; near copies that one of them misses are found by another.
-BANDS = 2
+#: Words in a key, and hash functions. With one word changed, a paragraph keeps 35
+#: of 51 keys, so all functions miss it with probability (16 / 51)**8, 1 in 10,000.
+KEY, BANDS = 8, 8
+#: Pairs of min-hash values that key a paragraph around a value that many share.
+PAIRS = 8
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -46,47 +49,46 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return best(out[:count], out[width - span: width - span + count])
 
 
-def _band_keys(hashes: np.ndarray, ptr: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(text, key, first word)`` of the signatures of a block's paragraphs."""
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` words, given by their 32-bit hashes."""
+    count = max(len(words) - width + 1, 0)
+    weights = constants(width, 31)
+    return mix(sum((words[j: j + count] * weights[j] for j in range(width)), np.zeros(count, np.uint64)))
+
+
+def _band_keys(hashes: np.ndarray, ptr: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(text, key)`` of the min-hash values of a block's paragraphs, sorted and distinct."""
     counts = np.diff(ptr)
     if counts.max(initial=0) < PARAGRAPH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    weights = constants(SHINGLE, 31)
-    runs = sum(hashes[j: len(hashes) - SHINGLE + 1 + j] * weights[j] for j in range(SHINGLE))
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    runs, span = _runs(hashes >> np.uint64(32), KEY), PARAGRAPH - KEY + 1
     text = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(len(hashes))
-    whole = place[: len(runs) - SHINGLES + 1] + PARAGRAPH <= ptr[1:][text[: len(runs) - SHINGLES + 1]]
-    forward, back = powers_of_step(len(hashes) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * forward[: len(hashes)])])
-    found = []
-    for band, flip in enumerate(constants(bands, 32)):
+    place = np.arange(len(hashes) - PARAGRAPH + 1)
+    whole = place + PARAGRAPH <= ptr[1:][text[place]]
+    pad, chosen = np.zeros(span - 1, np.uint64), np.zeros(len(runs), bool)
+    for flip in constants(bands, 32):
         values = mix(runs ^ flip) | np.uint64(1)
-        least = np.where(whole, _sliding(values, SHINGLES, np.minimum), np.uint64(0))
-        pad = np.zeros(SHINGLES - 1, np.uint64)
-        at = np.flatnonzero(values == _sliding(np.concatenate([pad, least, pad]), SHINGLES, np.maximum))
-        for side, start in enumerate((at - (BLOCK - SHINGLE), at)):
-            inside = (start >= ptr[:-1][text[at]]) & (start + BLOCK <= ptr[1:][text[at]])
-            start, owner = start[inside], text[at][inside]
-            found.append((owner, mix((sums[start + BLOCK] - sums[start]) * back[start]), start))
-    owner, key, start = (np.concatenate(parts) for parts in zip(*found))
-    order = np.lexsort((start, key, owner))
-    owner, key, start = owner[order], key[order], start[order]
+        least = np.where(whole, _sliding(values, span, np.minimum), np.uint64(0))
+        chosen |= values == _sliding(np.concatenate([pad, least, pad]), span, np.maximum)
+    at = np.flatnonzero(chosen)
+    owner, key = text[at], runs[at]
+    order = np.lexsort((key, owner))
+    owner, key = owner[order], key[order]
     fresh = np.append(True, (owner[1:] != owner[:-1]) | (key[1:] != key[:-1]))
-    return owner[fresh], key[fresh], start[fresh]
+    return owner[fresh], key[fresh]
 
 
 def _sign(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
-    """Band keys of each document, and the word at which each key's block starts."""
+    """Band keys of each document."""
     for batch in batches:
         ids = batch.column("doc_id")
         for block in blocks(batch.column("text")):
-            owner, key, start = _band_keys(block.hashes, block.ptr, bands)
+            owner, key = _band_keys(block.hashes, block.ptr, bands)
             rows = len(block.ptr) - 1
             at = np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [ids.slice(block.first, rows), pa.ListArray.from_arrays(pa.array(at), pa.array(key.view(np.int64))),
-                 pa.ListArray.from_arrays(pa.array(at), pa.array((start - block.ptr[owner]).astype(np.int32)))],
-                names=["doc_id", "keys", "starts"])
+                [ids.slice(block.first, rows), pa.ListArray.from_arrays(pa.array(at), pa.array(key.view(np.int64)))],
+                names=["doc_id", "keys"])
 
 
 def _carry_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,37 +100,86 @@ def _carry_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=[*batch.schema.names[:-1], "words"])
 
 
-def _copied(words: np.ndarray, source: np.ndarray, shifts: list[int]) -> list[tuple[int, int]]:
-    """Ranges of ``words`` whose paragraphs agree with ``source`` moved by any of ``shifts``."""
+def _alignments(words: np.ndarray, source: np.ndarray) -> Iterator[int]:
+    """Shifts of ``source`` at which a paragraph of ``words`` may agree; send the shingles that are settled.
+
+    The k-th place of a shingle in ``words`` meets its k-th place in ``source``
+    first, then the next one, until each has met all. Long repetitive texts are
+    thus settled by their first few shifts.
+    """
+    mine, theirs = _runs(words, SHINGLE), _runs(source, SHINGLE)
+    order = np.argsort(theirs, kind="stable")
+    theirs = theirs[order]
+    low = np.searchsorted(theirs, mine)
+    many = np.searchsorted(theirs, mine, "right") - low
+    at, met = np.flatnonzero(many), 0
+    if len(at) < SHARED:
+        return
+    own = np.argsort(mine, kind="stable")
+    ranked, rank = mine[own], np.empty(len(mine), np.int64)
+    rank[own] = np.arange(len(mine)) - np.searchsorted(ranked, ranked)
+    votes, tried = np.zeros(len(words) + len(source) + 2, np.int64), set()
+    while len(at):
+        shift = at - order[low[at] + (rank[at] + met) % many[at]] + len(source)
+        np.add.at(votes, shift, 1)
+        near = np.unique(shift)
+        for s in near[votes[near - 1] + votes[near] + votes[near + 1] >= SHARED].tolist():
+            if s not in tried:
+                tried.add(s)
+                settled = yield s - len(source)
+        met += 1
+        at = at[many[at] > met]
+        if tried:
+            at = at[~settled[at]]
+
+
+def _copied(words: np.ndarray, source: np.ndarray) -> list[tuple[int, int]]:
+    """Ranges of ``words`` whose paragraphs agree with one of ``source``, wherever it stands there."""
     if min(len(words), len(source)) < PARAGRAPH:
         return []
-    same = np.zeros(len(words) - SHINGLE + 1, np.int32)
-    for shift in {s + near for s in shifts for near in (-1, 0, 1)}:
-        low, high = max(0, shift), min(len(words), len(source) + shift)
-        if high - low >= SHINGLE:
-            equal = words[low:high] == source[low - shift: high - shift]
-            same[low: high - SHINGLE + 1] |= _sliding(equal, SHINGLE, np.logical_and)
-    total = np.concatenate([[0], np.cumsum(same)])
-    near = np.flatnonzero(total[SHINGLES:] - total[:-SHINGLES] >= SHARED)
-    if not len(near):
+    near = np.zeros(len(words) - PARAGRAPH + 1, bool)
+    settled = np.zeros(len(words) - SHINGLE + 1, bool)
+    shifts = _alignments(words.astype(np.uint64), source.astype(np.uint64))
+    middle = next(shifts, None)
+    while middle is not None:
+        same = np.zeros(len(settled), np.int32)
+        for shift in (middle - 1, middle, middle + 1):
+            low, high = max(0, shift), min(len(words), len(source) + shift)
+            if high - low >= SHINGLE:
+                equal = words[low:high] == source[low - shift: high - shift]
+                same[low: high - SHINGLE + 1] |= _sliding(equal, SHINGLE, np.logical_and)
+        total = np.concatenate([[0], np.cumsum(same)])
+        found = total[SHINGLES:] - total[:-SHINGLES] >= SHARED
+        near |= found
+        edge = np.zeros(len(settled) + 1, np.int64)
+        edge[: len(found)] += found
+        edge[SHINGLES: SHINGLES + len(found)] -= found
+        settled |= np.cumsum(edge[:-1]) > 0
+        try:
+            middle = shifts.send(settled)
+        except StopIteration:
+            break
+    at = np.flatnonzero(near)
+    if not len(at):
         return []
-    cuts = np.flatnonzero(np.diff(near) > PARAGRAPH)
-    firsts, lasts = near[np.append(0, cuts + 1)], near[np.append(cuts, len(near) - 1)]
+    cuts = np.flatnonzero(np.diff(at) > PARAGRAPH)
+    firsts, lasts = at[np.append(0, cuts + 1)], at[np.append(cuts, len(at) - 1)]
     return list(zip(firsts.tolist(), (lasts + PARAGRAPH).tolist()))
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shared passages of each pair, and blocks shared outside of them (``BLOCK`` words long)."""
+    """Shared passages of each pair, and places of shared keys outside of them (``KEY`` words long)."""
     for batch in batches:
         rows = []
-        columns = [batch.column(c).to_pylist()
-                   for c in ("doc_id", "digest", "copy_of", "starts", "lead_starts", "words", "source")]
-        for doc_id, digest, copy_of, starts, lead_starts, words, source in zip(*columns):
-            ranges = _copied(np.frombuffer(words, np.uint32), np.frombuffer(source, np.uint32),
-                             [start - lead for start, lead in zip(starts, lead_starts)])
-            ranges += [(start, start + BLOCK) for start in starts
-                       if not any(first <= start and start + BLOCK <= last for first, last in ranges)]
+        columns = [batch.column(c).to_pylist() for c in ("doc_id", "digest", "copy_of", "keys", "words", "source")]
+        for doc_id, digest, copy_of, keys, words, source in zip(*columns):
+            words = np.frombuffer(words, np.uint32)
+            ranges = _copied(words, np.frombuffer(source, np.uint32))
+            met = np.flatnonzero(np.isin(_runs(words.astype(np.uint64), KEY), np.array(keys, np.int64).view(np.uint64)))
+            for first, last in ranges:
+                met = met[(met < first) | (met + KEY > last)]
             rows += [(doc_id, digest, copy_of, *found) for found in ranges]
+            rows += [(doc_id, digest, copy_of, start, start + KEY) for start in met.tolist()]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
                 (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
@@ -136,40 +187,42 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _key_paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of all whole paragraphs that hold one of a document's blocks, and where they start."""
+    """Keys of all whole paragraphs that hold one of a document's places."""
+    flips, places = constants(2 * PAIRS, 33), constants(2 * PAIRS, 34)
     for batch in batches:
-        ids, keys, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for doc_id, held, packed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "blocks", "words"))):
+        ids, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for doc_id, held, packed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "places", "words"))):
             words = np.frombuffer(packed, np.uint32).astype(np.uint64)
-            at = np.unique(np.add.outer(np.array(held), np.arange(BLOCK - PARAGRAPH, 1)))
+            at = np.unique(np.add.outer(np.array(held), np.arange(KEY - PARAGRAPH, 1)))
             at = at[(at >= 0) & (at + PARAGRAPH <= len(words))]
+            if not len(at):
+                continue
             forward, back = powers_of_step(len(words) + 1)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words) * forward[: len(words)])])
-            key, first = np.unique(mix((sums[at + PARAGRAPH] - sums[at]) * back[at]), return_index=True)
+            found, runs = [mix((sums[at + PARAGRAPH] - sums[at]) * back[at])], _runs(words, SHINGLE)
+            for k in range(0, 2 * PAIRS, 2):
+                one, two = (_sliding(mix(runs ^ flips[j]), SHINGLES, np.minimum)[at] * places[j] for j in (k, k + 1))
+                found.append(mix(one + two))
+            key = np.unique(np.concatenate(found))
             ids.append(np.full(len(key), doc_id))
             keys.append(key)
-            starts.append(at[first])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(ids)), pa.array(np.concatenate(keys).view(np.int64)),
-             pa.array(np.concatenate(starts).astype(np.int32))], names=["doc_id", "key", "start"])
+            [pa.array(np.concatenate(ids)), pa.array(np.concatenate(keys).view(np.int64))], names=["doc_id", "key"])
 
 
 def _meetings(keys: DataFrame) -> DataFrame:
-    """Each document with the first one that has a key of it, and where both have their common keys."""
-    shared = (keys.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("lead"), F.max("doc_id").alias("most"))
-              .where("lead.doc_id < most").select("key", F.col("lead.doc_id").alias("copy_of"),
-                                                  F.col("lead.start").alias("lead_start")))
+    """Each document with the first one that has a key of it, and their common keys."""
+    shared = (keys.groupBy("key").agg(F.min("doc_id").alias("copy_of"), F.max("doc_id").alias("most"))
+              .where("copy_of < most").select("key", "copy_of"))
     return (keys.join(shared, "key").where("doc_id <> copy_of")
-            .groupBy("doc_id", "copy_of").agg(F.collect_set(F.struct("start", "lead_start")).alias("meet"))
-            .select("doc_id", "copy_of", F.col("meet.start").alias("starts"),
-                    F.col("meet.lead_start").alias("lead_starts")))
+            .groupBy("doc_id", "copy_of").agg(F.collect_set("key").alias("keys")))
 
 
 def _compared(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """What ``_verify`` finds in the pairs of ``_meetings``."""
     return (pairs.join(words, "doc_id")
             .join(words.select(F.col("doc_id").alias("copy_of"), F.col("words").alias("source")), "copy_of")
-            .select("doc_id", "digest", "copy_of", "starts", "lead_starts", "words", "source")
+            .select("doc_id", "digest", "copy_of", "keys", "words", "source")
             .mapInArrow(_verify, "doc_id long, digest long, copy_of long, first int, last int"))
 
 
@@ -193,11 +246,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     scratch = Scratch(docs.sparkSession, "repeated-passages")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(
         "doc_id is not null and text is not null")
-    signed = scratch.save(texts.mapInArrow(partial(_sign, bands=bands),
-                                           "doc_id long, keys array<long>, starts array<int>"))
-    keys = signed.select("doc_id", F.explode(F.arrays_zip("keys", "starts")).alias("k")).select(
-        "doc_id", F.col("k.keys").alias("key"), F.col("k.starts").alias("start"))
-    pairs = scratch.save(_meetings(keys))
+    signed = scratch.save(texts.mapInArrow(partial(_sign, bands=bands), "doc_id long, keys array<long>"))
+    pairs = scratch.save(_meetings(signed.select("doc_id", F.explode("keys").alias("key"))))
     scratch.discard(signed)
     involved = pairs.select(F.explode(F.array("doc_id", "copy_of")).alias("doc_id")).distinct()
     words = scratch.save(
@@ -206,13 +256,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .groupBy("doc_id").agg(F.max(F.struct("digest", "words")).alias("w")).select("doc_id", "w.*"))
     compared = scratch.save(_compared(pairs, words))
     passage = F.col("last") - F.col("first") >= PARAGRAPH
-    blocks_only = compared.where(~passage).groupBy("doc_id").agg(F.collect_set("first").alias("blocks"))
-    paragraphs = blocks_only.join(words, "doc_id").select("doc_id", "blocks", "words").mapInArrow(
-        _key_paragraphs, "doc_id long, key long, start int")
+    places = compared.where(~passage).groupBy("doc_id").agg(F.collect_set("first").alias("places"))
+    paragraphs = places.join(words, "doc_id").select("doc_id", "places", "words").mapInArrow(
+        _key_paragraphs, "doc_id long, key long")
     later = scratch.save(_compared(_meetings(scratch.save(paragraphs)), words))
     found = compared.unionByName(later).where(passage)
     groups = connected_components(found.select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b")), scratch)
-    cuts = found.groupBy("doc_id").agg(F.first("digest").alias("digest"), F.sort_array(F.collect_set(
+    ranges = found.groupBy("doc_id", "digest", "first", "last").agg(F.min("copy_of").alias("copy_of"))
+    cuts = ranges.groupBy("doc_id").agg(F.first("digest").alias("digest"), F.sort_array(F.collect_set(
         F.struct("first", "last", "copy_of"))).alias("removals"))
     return (groups.withColumnRenamed("node", "doc_id").join(cuts, "doc_id", "left")
             .select("doc_id", F.col("component").alias("component_id"), "digest",

@@ -95,6 +95,21 @@ def test_passage_is_found_where_the_first_documents_hold_only_parts_of_it(spark)
         assert source == 2 and 25 <= first <= 30 and 80 <= last <= 85
 
 
+def test_short_passages_are_found_with_any_one_word_changed(spark):
+    from contrail.llm.repeated_passages import repeated_passages
+
+    texts = []
+    for at in range(50):
+        passage = prose(2000 + at, 50).split()
+        changed = [*passage[:at], "changed", *passage[at + 1:]]
+        texts += [f"{prose(3000 + at, 20)} {' '.join(passage)} {prose(4000 + at, 20)}",
+                  f"{prose(5000 + at, 30)} {' '.join(changed)} {prose(6000 + at, 30)}"]
+    found = by_id(repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "removals")
+    for at in range(50):
+        (first, last, source), = found[2 * at + 1][0]
+        assert source == 2 * at and abs(first - 30) <= 5 and abs(last - 80) <= 5
+
+
 def test_source_mix(docs):
     from contrail.llm.curriculum import in_training_order, mix_sources, targets
 
