@@ -110,6 +110,19 @@ def test_short_passages_are_found_with_any_one_word_changed(spark):
         assert source == 2 * at and abs(first - 30) <= 5 and abs(last - 80) <= 5
 
 
+def test_every_place_of_a_passage_is_cut(spark):
+    from contrail.llm.repeated_passages import repeated_passages
+
+    passage = prose(31, 60)
+    part = " ".join(passage.split()[15:45])
+    texts = [f"{part} {prose(32, 80)} {passage} {prose(33, 20)}",
+             f"{prose(34, 30)} {passage} {prose(35, 80)} {passage} {prose(36, 80)} {passage}"]
+    found = by_id(repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "removals")
+    assert [source for *_, source in found[1][0]] == [0, 0, 0]
+    for (first, last, _), start in zip(found[1][0], (30, 170, 310)):
+        assert abs(first - start) <= 5 and abs(last - start - 60) <= 5
+
+
 def test_source_mix(docs):
     from contrail.llm.curriculum import in_training_order, mix_sources, targets
 
