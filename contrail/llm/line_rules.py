@@ -1,7 +1,7 @@
 """Quality rules for documents, from their own words and from lines they share.
 
-Lines that a large share of a source's documents carry (navigation, notices,
-slogans) say nothing about any one of them. They are found by counting, for
+Lines that many of a source's documents carry (navigation, notices, slogans)
+say nothing about any one of them. They are found by counting, for
 every source, the distinct documents that hold a normalised line; documents
 that are mostly made of such lines are rejected. Only column expressions are
 used.
@@ -17,9 +17,9 @@ from contrail.llm.scratch import Scratch
 SEPARATORS = "[ \\t-\\r]+"
 SYMBOLS = "[#*$%&|<>]"
 
-#: A line is boilerplate when more than this percentage of a source's distinct
-#: documents hold it, and at least so many.
-LINE_PERCENT, LINE_DOCUMENTS = 10, 20
+#: A line is boilerplate when so many distinct documents of a source hold it,
+#: however large the source is.
+LINE_DOCUMENTS = 10
 #: A document is depleted when more than this percentage of its characters go.
 DEPLETED_PERCENT = 50
 
@@ -65,8 +65,8 @@ def text_facts(docs: DataFrame, id_col: str, text_col: str, source_col: str) ->
 
 
 def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-               min_words: int = 50, max_repeat_percent: int = 50, line_percent: int = LINE_PERCENT,
-               line_documents: int = LINE_DOCUMENTS, depleted_percent: int = DEPLETED_PERCENT) -> DataFrame:
+               min_words: int = 50, max_repeat_percent: int = 50, line_documents: int = LINE_DOCUMENTS,
+               depleted_percent: int = DEPLETED_PERCENT) -> DataFrame:
     """Counts and verdict for every document.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
@@ -85,11 +85,9 @@ def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     scratch = Scratch(docs.sparkSession, "line-rules")
     facts = scratch.save(text_facts(docs, id_col, text_col, source_col))
     texts = facts.groupBy("host", "text_hash").agg(F.first("lines").alias("lines"))
-    limits = texts.groupBy("host").agg(F.greatest(
-        F.count("*") * line_percent / 100, F.lit(line_documents - 1)).alias("limit"))
     frequent = (texts.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
                 .groupBy("host", "line").count().where(F.col("count") >= line_documents)
-                .join(limits, "host").where("count > limit").select("host", "line"))
+                .select("host", "line"))
     removed = (texts.select("text_hash", "host", F.explode("lines").alias("l"))
                .select("text_hash", "host", "l.line", "l.chars").join(frequent, ["host", "line"])
                .groupBy("host", "text_hash").agg(F.sum("chars").alias("removed_chars"),

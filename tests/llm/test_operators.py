@@ -170,6 +170,15 @@ def test_line_rules(spark, docs):
     assert line_rules(docs.limit(0)).count() == 0
 
 
+def test_a_line_is_judged_alike_in_small_and_large_sources(spark):
+    from contrail.llm.line_rules import line_rules
+
+    rows = [(i, ("Home | News\n" if i < 15 or 40 <= i < 55 else "") + prose(7000 + i, 8), "small" if i < 40 else "large")
+            for i in range(4000)]
+    found = by_id(line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")), "removed_chars")
+    assert {i for i, (chars,) in found.items() if chars} == {*range(15), *range(40, 55)}
+
+
 def test_licences_in_any_spelling(spark):
     from contrail.llm.license_texts import MIT
     from contrail.llm.licenses import license_scan
