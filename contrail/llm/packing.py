@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.curriculum import word_count
+from contrail.llm.near_duplicates import near_duplicates
+from contrail.llm.scratch import Scratch
 
 #: Words in a sequence, and documents that are packed together.
 CAPACITY, TOGETHER = 2048, 20_000
@@ -121,6 +123,20 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, together: int = TO
     return ordered.mapInArrow(partial(_pack, capacity=capacity), PACKED)
 
 
+def pack_apart(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               source_col: str = "source") -> DataFrame:
+    """``pack_documents`` with near duplicates kept apart, not only equal texts.
+
+    Rows without an id belong to no group; equal texts among them are kept apart.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                        F.col(source_col).alias("source"))
+    groups = Scratch(docs.sparkSession, "packing").save(
+        near_duplicates(texts).where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("group")))
+    return pack_documents(texts.join(groups, "doc_id", "left"),
+                          copies=F.coalesce("group", F.xxhash64(F.lower("text"))))
+
+
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 2048 words."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Every document's place in training sequences of 2048 words; no two near duplicates share one."""
+    return pack_apart(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -154,6 +154,16 @@ def test_packing_places_every_word_once(docs):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark):
+    from contrail.llm.packing import pack_apart
+
+    base = prose(41, 120).split()
+    texts = [" ".join([*base[:i], f"changed{i}", *base[i + 1:]]) for i in range(20, 32)] + [prose(50 + i, 90) for i in range(12)]
+    rows = [(i, text, f"s{i}") for i, text in enumerate(texts)]
+    packed = pack_apart(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len({(r.block, r.sequence) for r in packed if r.doc_id < 12}) == 12 and len(packed) == 24
+
+
 def test_line_rules(spark, docs):
     from contrail.llm.line_rules import line_rules, without_lines
 
