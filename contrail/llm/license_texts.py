@@ -1,5 +1,7 @@
 """Known licence texts and short notices, and spellings that count as equal."""
 
+from pathlib import Path
+
 MIT = """MIT License
 
 Copyright (c) <year> <copyright holders>
@@ -59,23 +61,74 @@ Unless required by applicable law or agreed to in writing, software distributed
 on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
 the specific language governing permissions and limitations under the License."""
 
+BSD_2 = """Copyright (c) <year> <owner>. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+BSD_3 = BSD_2.replace("THIS SOFTWARE IS PROVIDED", """3. Neither the name of the copyright holder nor the names of its
+contributors may be used to endorse or promote products derived from this software without specific prior written
+permission.
+
+THIS SOFTWARE IS PROVIDED""")
+
+
+def _titled(text: str, *titles: str) -> list[str]:
+    """``text`` by itself and under each title."""
+    return [text, *(f"{title}\n\n{text}" for title in titles)]
+
+
+def _stored(name: str) -> list[str]:
+    """A long licence text, with and without the advice on its use that follows the terms."""
+    text = (Path(__file__).parent / "license_files" / f"{name}.txt").read_text("utf-8")
+    terms, end, advice = text.partition("END OF TERMS AND CONDITIONS")
+    return [text, terms + end, terms] if advice else [text]
+
+
 #: Known texts by SPDX identifier: full texts first, then one-line notices.
 LICENSES = {
     "Apache-2.0": [
+        *_stored("Apache-2.0"),
         APACHE_NOTICE,
         "Licensed under the Apache License, Version 2.0.",
         "SPDX-License-Identifier: Apache-2.0",
     ],
+    "BSD-2-Clause": [*_titled(BSD_2, "BSD 2-Clause License", "The BSD 2-Clause License"),
+                     "SPDX-License-Identifier: BSD-2-Clause"],
+    "BSD-3-Clause": [*_titled(BSD_3, "BSD 3-Clause License", "The BSD 3-Clause License"),
+                     "SPDX-License-Identifier: BSD-3-Clause"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "SPDX-License-Identifier: CC-BY-4.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "SPDX-License-Identifier: CC-BY-NC-4.0"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "SPDX-License-Identifier: CC-BY-SA-4.0"],
+    "CC0-1.0": [*_stored("CC0-1.0"), "SPDX-License-Identifier: CC0-1.0"],
+    "GPL-2.0-only": [*_stored("GPL-2.0-only"), "SPDX-License-Identifier: GPL-2.0-only"],
     "GPL-3.0-only": [
+        *_stored("GPL-3.0-only"),
         "This work is licensed under the GNU General Public License, version 3.",
         "SPDX-License-Identifier: GPL-3.0-only",
     ],
-    "ISC": [ISC, "Released under the ISC License.", "SPDX-License-Identifier: ISC"],
-    "MIT": [MIT, MIT.partition("\n")[2], "Released under the MIT License.", "SPDX-License-Identifier: MIT"],
-    "Zlib": [ZLIB, ZLIB.partition("\n")[2], "SPDX-License-Identifier: Zlib"],
+    "ISC": [*_titled(ISC.partition("\n")[2], "ISC License", "The ISC License"), "Released under the ISC License.",
+            "SPDX-License-Identifier: ISC"],
+    "LGPL-2.1-only": [*_stored("LGPL-2.1-only"), "SPDX-License-Identifier: LGPL-2.1-only"],
+    "LGPL-3.0-only": [*_stored("LGPL-3.0-only"), "SPDX-License-Identifier: LGPL-3.0-only"],
+    "MIT": [*_titled(MIT.partition("\n")[2], "MIT License", "The MIT License", "The MIT License (MIT)"),
+            "Released under the MIT License.", "SPDX-License-Identifier: MIT"],
+    "MPL-2.0": [*_stored("MPL-2.0"), "SPDX-License-Identifier: MPL-2.0"],
+    "Zlib": [*_titled(ZLIB.partition("\n")[2], "zlib License"), "SPDX-License-Identifier: Zlib"],
 }
 
 #: Spellings that licence matching treats as the same word, in canonical form.

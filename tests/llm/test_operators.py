@@ -189,6 +189,27 @@ def test_a_line_is_judged_alike_in_small_and_large_sources(spark):
     assert {i for i, (chars,) in found.items() if chars} == {*range(15), *range(40, 55)}
 
 
+def test_licences_in_any_wrap(spark):
+    import textwrap
+
+    from contrail.llm.license_texts import LICENSES
+    from contrail.llm.licenses import license_scan
+
+    rows, wanted = [], []
+    for name, forms in LICENSES.items():
+        for text in (form for form in forms if len(form) > 400):
+            text = text.replace("<year> <owner>", "2020 The Longer Name of Some Holder, Inc. and Others")
+            for width in (30, 47, 72, 10 ** 6):
+                parts = [textwrap.fill(" ".join(part.split()), width, break_long_words=False, break_on_hyphens=False)
+                         for part in text.split("\n\n")]
+                rows.append((len(rows), (" " if width > 72 else "\n\n").join(parts)))
+                wanted.append((name, width))
+    rows.append((len(rows), "Copyright 2020 X. Released under the MIT License."))
+    found = by_id(license_scan(spark.createDataFrame(rows, "doc_id long, text string")), "license", "notices")
+    assert [w for i, w in enumerate(wanted) if found[i][0] != w[0]] == []
+    assert found[len(wanted)][1] == ["MIT"]
+
+
 def test_licences_in_any_spelling(spark):
     from contrail.llm.license_texts import MIT
     from contrail.llm.licenses import license_scan
