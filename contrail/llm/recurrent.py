@@ -2,7 +2,8 @@
 
 It scores windows of words. A word enters as the sum of a word vector and the
 mean of the vectors of its character runs, both looked up by hash, so new words
-built from known parts are still recognised.
+built from known parts are still recognised. A long word, or text written without
+spaces, takes several steps, so that all its character runs are read.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 from contrail.llm.words import BYTE_VALUE, Block, powers_of_step, mix
 
 WORD_ROWS, RUN_ROWS = 1 << 13, 1 << 15
-#: Character runs of a word: their length in bytes, and how many from its start.
+#: Character runs: their length in bytes, and how many of them one step reads.
 RUN_BYTES, RUNS = 4, 8
 #: Words in a window, and words from one window's start to the next's.
 WINDOW, STRIDE = 48, 36
@@ -53,21 +54,32 @@ def fresh_network(rng: np.random.Generator, word_scores: np.ndarray, run_scores:
     return Network(words, runs, *parts, small(2 * UNITS) * 3, small(2 * UNITS) * 3, np.array([base], np.float32))
 
 
-def word_parts(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of a block: which one each word is, their word rows, and their run rows (-1: none)."""
-    distinct, at, which = np.unique(block.hashes, return_index=True, return_inverse=True)
-    starts, lengths = block.starts[at], block.ends[at] - block.starts[at]
+def word_parts(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each text's steps begin, which distinct one each step is, their word rows, and their run rows (-1: none).
+
+    A step is a word, or ``RUNS`` character runs of a word that has more. The
+    first step of such a word stands for the whole of it, later ones for themselves.
+    """
+    many = np.maximum(-(-(block.ends - block.starts - RUN_BYTES + 1) // RUNS), 1)
+    edges = np.concatenate([[0], np.cumsum(many)])
+    word = np.repeat(np.arange(len(many)), many)
+    part = np.arange(len(word)) - edges[word]
+    begins = block.starts[word] + part * RUNS
+    ends = np.minimum(begins + RUNS + RUN_BYTES - 1, block.ends[word])
     forward, back = powers_of_step(len(block.data) + 1)
     sums = np.zeros(len(block.data) + 1, np.uint64)
     np.cumsum(BYTE_VALUE[block.data] * forward[: len(block.data)], out=sums[1:])
+    later = mix((sums[ends] - sums[begins]) * back[begins] + np.uint64(2))
+    distinct, at, which = np.unique(np.where(part > 0, later, block.hashes[word]), return_index=True, return_inverse=True)
+    starts, lengths, leads = begins[at], ends[at] - begins[at], part[at] == 0
     runs = np.full((len(distinct), RUNS), -1, np.int32)
     for j in range(RUNS):
         some = np.flatnonzero(lengths >= (j + RUN_BYTES if j else 1))
         low = starts[some] + j
         high = np.minimum(low + RUN_BYTES, starts[some] + lengths[some])
-        hashed = mix((sums[high] - sums[low]) * back[low] + np.uint64(j == 0))
+        hashed = mix((sums[high] - sums[low]) * back[low] + (leads[some] & (j == 0)).astype(np.uint64))
         runs[some, j] = (hashed % np.uint64(RUN_ROWS)).astype(np.int32)
-    return which, (distinct % np.uint64(WORD_ROWS)).astype(np.int32), runs
+    return edges[block.ptr], which, (distinct % np.uint64(WORD_ROWS)).astype(np.int32), runs
 
 
 def windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -39,12 +39,12 @@ def _block_scores(net: rn.Network, block) -> np.ndarray:
     """Log-odds of each text of a block: its highest window's, or the base rate's without words."""
     scores = np.full(len(block.ptr) - 1, -np.inf)
     if len(block.hashes):
-        which, word_rows, run_rows = rn.word_parts(block)
+        ptr, which, word_rows, run_rows = rn.word_parts(block)
         vectors = rn.word_vectors(net, word_rows, run_rows)
-        text, first, length = rn.windows(np.diff(block.ptr))
+        text, first, length = rn.windows(np.diff(ptr))
         for low in range(0, len(text), SCORED):
             part = slice(low, low + SCORED)
-            at, live = _steps(block.ptr, which, text[part], first[part], length[part])
+            at, live = _steps(ptr, which, text[part], first[part], length[part])
             np.maximum.at(scores, text[part], rn.score_windows(net, vectors, at, live))
     return scores
 
@@ -78,7 +78,7 @@ def fit_network(texts: pa.Array, toxic: np.ndarray, seed: int = 5) -> rn.Network
     random window of each text that isn't toxic.
     """
     rng = np.random.default_rng(seed)
-    parts = [(block.first, block.ptr, *rn.word_parts(block)) for block in blocks(texts) if len(block.hashes)]
+    parts = [(block.first, *rn.word_parts(block)) for block in blocks(texts) if len(block.hashes)]
     word_texts, run_texts = np.zeros((2, rn.WORD_ROWS)), np.zeros((2, rn.RUN_ROWS))
     if not parts or not 0 < toxic.sum() < len(toxic):
         share = (toxic.sum() + 1) / (len(toxic) + 2)

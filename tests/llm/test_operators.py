@@ -284,6 +284,22 @@ def test_toxicity_learns_words_and_their_parts(spark):
     assert sum(r.predicted == (r.doc_id % 4 == 0) for r in tested) >= 0.9 * len(tested)
 
 
+def test_all_character_runs_of_long_words_are_read():
+    import pyarrow as pa
+
+    from contrail.llm import recurrent as rn
+    from contrail.llm.words import blocks
+
+    def runs(text):
+        return rn.word_parts(next(blocks(pa.array([text]))))[3]
+
+    for word in ("".join(WORDS[:20]), "天地玄黄宇宙洪荒日月盈昃辰宿列张"):
+        data = word.encode()
+        for at in range(3 if word[0] == "天" else 1, len(data) - 3, 3 if word[0] == "天" else 1):
+            part = data[at: at + 6 if word[0] == "天" else at + 4].decode()
+            assert runs("-" + part)[0, 1] in runs(word)
+
+
 def test_recurrent_gradients():
     import numpy as np
 
