@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 NOT_VERIFIED_MARKERS = ("Not Verified", "Unverified")
 VERIFIED_MARKERS = ("Trip Verified", "Verified Review")
 
+# A decimal number with nothing else but white space around it.
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+
 # English month names and their three-letter forms, lower case, January first.
 MONTHS = ("january", "february", "march", "april", "may", "june", "july",
           "august", "september", "october", "november", "december")
@@ -26,8 +29,9 @@ def strip_quotes(c: str | Column) -> Column:
 
 
 def parse_number(c: str | Column) -> Column:
-    """Text to double; text that is not a number (empty, 'x') gives null."""
-    return _col(c).try_cast("double")
+    """Text to double; text that is not a plain decimal number (empty, 'x', 'NaN', '5d') gives null."""
+    plain = F.regexp_substr(_col(c), F.lit(DECIMAL_NUMBER))
+    return plain.try_cast("double")
 
 
 def trim_unicode(c: str | Column) -> Column:

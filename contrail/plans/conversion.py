@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from contrail.functions.numeric import log_offset
 from contrail.operators import glm
 from contrail.operators.crossval import Candidate, CrossValidation, cross_validate
+from contrail.operators.forest import Forest, score_cut_forests
 from contrail.operators.metrics import confusion_metrics, exact_auc, metrics_long, summarize
 from contrail.operators.recipe import Recipe, complete_rows, encode, fit_recipe, level_table
 from contrail.operators.resample import stratified_folds as deal_folds
@@ -104,11 +105,10 @@ def penalised_logistic(penalty: float, mixture: float) -> LogisticRegression:
                               standardization=True)
 
 
-def forest(trees: int, mtry: int, min_node: int, seed: int) -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=trees, maxDepth=FOREST_MAX_DEPTH,
-                                  featureSubsetStrategy=str(int(mtry)),
-                                  minInstancesPerNode=int(min_node), seed=seed, impurity="gini",
-                                  maxMemoryInMB=1024, cacheNodeIds=True)
+def forest(trees: int, mtry: int, min_node: int, seed: int) -> Forest:
+    return Forest(numTrees=trees, maxDepth=FOREST_MAX_DEPTH, featureSubsetStrategy=str(int(mtry)),
+                  minInstancesPerNode=int(min_node), seed=seed, impurity="gini", maxMemoryInMB=1024,
+                  cacheNodeIds=True)
 
 
 def _logistic_candidate(run: str, recipe: Recipe) -> Candidate:
@@ -161,22 +161,38 @@ def mtry_grid(n_columns: int, levels: int = 3) -> list[int]:
     return [int(round(1 + (n_columns - 1) * i / (levels - 1))) for i in range(levels)]
 
 
-def forest_candidates(n_columns: int) -> list[Candidate]:
-    out = []
-    for min_n in FOREST_MIN_N:
-        for mtry in mtry_grid(n_columns):
-            def make(feats, mtry=mtry, min_n=min_n):
-                warn = []
-                use = mtry
-                if mtry > len(feats):
-                    use = len(feats)
-                    warn.append(f"mtry {mtry} exceeds the {len(feats)} predictors; clamped to {use}")
-                # Spark bounds children, not the node that splits: with half of min_n in each
-                # child, no smaller node splits, and one of min_n rows only if it does so evenly.
-                return forest(TUNED_FOREST_TREES, use, (min_n + 1) // 2, TUNED_FOREST_SEED), warn
-            out.append(Candidate("forest", f"min_n={min_n},mtry={mtry}", TRIMMED, make,
-                                 {"min_n": min_n, "mtry": mtry}, fit_rows=FOREST_FIT_ROWS))
-    return out
+def forest_candidates(n_columns: int, n_predictors: int) -> list[Candidate]:
+    """The forest grid, one fit for each number of predictors that a split can draw.
+
+    ``mtry`` values above ``n_predictors`` are clamped to it and share its fit.
+    Trees are grown down to single rows and cut back for each ``min_n``.
+    """
+    fits: dict[int, list[int]] = {}
+    for mtry in mtry_grid(n_columns):
+        fits.setdefault(min(mtry, n_predictors), []).append(mtry)
+    return [_forest_candidate(use, asked) for use, asked in fits.items()]
+
+
+def _forest_candidate(use: int, asked: list[int]) -> Candidate:
+    names = {(n, m): f"min_n={n},mtry={m}" for n in FOREST_MIN_N for m in asked}
+
+    def make(feats):
+        drawn = min(use, len(feats))
+        warnings = [(name, f"mtry {m} exceeds the {len(feats)} predictors; clamped to {drawn}")
+                    for (_, m), name in names.items() if m > len(feats)]
+        return forest(TUNED_FOREST_TREES, drawn, 1, TUNED_FOREST_SEED), warnings
+
+    def score(model, held, path):
+        return score_cut_forests(model, held, {name: n for (n, _), name in names.items()}, path)
+
+    return Candidate("forest", f"mtry={use}", TRIMMED, make, fit_rows=FOREST_FIT_ROWS,
+                     names=tuple(names.values()), score=score)
+
+
+def tuned_forests(spark: SparkSession, data_dir: str) -> list[Candidate]:
+    """``forest_candidates`` for the columns and category levels of the bookings."""
+    bookings = distinct_bookings(spark, data_dir)
+    return forest_candidates(raw_column_count(bookings), len(fit_recipe(training_rows(bookings), TRIMMED).features))
 
 
 def raw_column_count(bookings: DataFrame) -> int:
@@ -348,16 +364,14 @@ def tune_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated 1000-tree forests over minimum node size and mtry."""
-    n_cols = raw_column_count(tables.bookings(spark, data_dir))
-    cv = run_cv(spark, data_dir, forest_candidates(n_cols), "forest")
+    cv = run_cv(spark, data_dir, tuned_forests(spark, data_dir), "forest")
     out = _tuning_summary(cv, ["min_n", "mtry"])
     return out.select(F.col("min_n").cast("int"), F.col("mtry").cast("int"), "metric", "n",
                       "mean", "std_err")
 
 
 def _all_tuning(spark: SparkSession, data_dir: str) -> CrossValidation:
-    n_cols = raw_column_count(tables.bookings(spark, data_dir))
-    cands = elastic_net_candidates() + ridge_candidates() + forest_candidates(n_cols)
+    cands = elastic_net_candidates() + ridge_candidates() + tuned_forests(spark, data_dir)
     return run_cv(spark, data_dir, cands, "tuning")
 
 
@@ -375,9 +389,8 @@ def tuning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuning_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct warnings and errors raised by every cross-validation and tuning fit."""
-    n_cols = raw_column_count(tables.bookings(spark, data_dir))
     cands = ([make() for make in UNTUNED_RUNS.values()] + elastic_net_candidates()
-             + ridge_candidates() + forest_candidates(n_cols))
+             + ridge_candidates() + tuned_forests(spark, data_dir))
     return run_cv(spark, data_dir, cands, "notes").notes.distinct()
 
 

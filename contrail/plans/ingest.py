@@ -12,7 +12,7 @@ an upsert that gives the same table when rerun over pages already loaded.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.cleaning import (normalize_status, parse_number, parse_review_date,
@@ -52,11 +52,15 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(~well_formed(parsed)).select(*REJECT_COLUMNS)
 
 
+def _field_nodes(name: str) -> Column:
+    """The nodes of one field as (field, position, value)."""
+    return F.transform(name, lambda value, i: F.struct(
+        F.lit(name).alias("field"), (i + 1).cast("int").alias("position"), value.alias("value")))
+
+
 def field_rows(parsed: DataFrame) -> DataFrame:
     """(page_id, field, position, value): every matching node, in document order."""
-    every = F.concat(*[F.transform(name, lambda value, i, name=name: F.struct(
-        F.lit(name).alias("field"), (i + 1).cast("int").alias("position"), value.alias("value")))
-        for name in REVIEW_FIELDS])
+    every = F.concat(*[_field_nodes(name) for name in REVIEW_FIELDS])
     return parsed.select("page_id", F.explode(every).alias("node")).select("page_id", "node.*")
 
 

@@ -121,7 +121,7 @@ def load_review_rows(raw: DataFrame, table: str, quarantine: str) -> DataFrame:
     valid, bad = split_reviews(raw)
     snapshots.write_next(bad, quarantine)
     labelled = label_reviews(valid)
-    vs = snapshots.versions(raw.sparkSession, table)
+    vs = snapshots.versions(raw.sparkSession, table, committed=False)
     target = snapshots.version_path(table, (vs[-1] if vs else 0) + 1)
     write_text_table(labelled, target)
     return read_text_table(raw.sparkSession, target, labelled.schema)
