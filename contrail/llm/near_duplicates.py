@@ -171,8 +171,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Defined cases: a null or wordless text has 0 shingles and is linked with
     nothing; a text shorter than a shingle is one shingle; rows with a null id
-    take no part, have a null component and are kept; rows that repeat an id
-    count as one document and share a component; an empty table gives no rows.
+    take no part, have a null component and are kept; an empty table gives no
+    rows. Ids should be unique: links of any text of a repeated id count for the
+    id, while each row's component is that of its own set.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -219,16 +220,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group of near duplicates, with all its columns; rows without an id stay."""
-    groups = near_duplicates(docs, id_col, text_col)
-    unlike = docs.join(groups.where("not kept").select(F.col("doc_id").alias("_gone")), F.col(id_col) == F.col("_gone"),
-                       "left_anti")
-    repeated = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("_again")).count().where("count > 1")
-    if repeated.isEmpty():
-        return unlike
-    again = F.col(id_col) == F.col("_again")
-    return unlike.join(repeated, again, "left_anti").unionByName(
-        unlike.join(repeated, again, "left_semi").dropDuplicates([id_col]))
+    """One document of each group of near duplicates, with all its columns; rows without an id stay.
+
+    Where ids repeat, every row is a document of its own: rows are numbered
+    first, so that no text is lost with another text of its id.
+    """
+    row = "row_number"
+    while row in docs.columns:
+        row += "_"
+    keyed = docs.where(F.col(id_col).isNotNull())
+    if keyed.groupBy(id_col).count().where("count > 1").isEmpty():
+        numbered, key = docs, id_col
+    else:
+        numbered = Scratch(docs.sparkSession, "numbered").save(
+            docs.withColumn(row, F.when(F.col(id_col).isNotNull(), F.monotonically_increasing_id())))
+        key = row
+    gone = near_duplicates(numbered, key, text_col).where("not kept").select(F.col("doc_id").alias("_gone"))
+    return numbered.join(gone, F.col(key) == F.col("_gone"), "left_anti").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,9 +101,18 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, together: int = TO
     source is a source; null ids are packed like others; rows that repeat an id
     are packed each; an empty table gives no rows; other columns are not read.
     """
+    return _pack_sizes(_sizes(docs, id_col, text_col, source_col, copies), capacity, together)
+
+
+def _sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str, copies: Column | None = None) -> DataFrame:
+    """All that packing needs of each document: its id, words, source and group of copies."""
     group = F.xxhash64(F.lower(text_col)) if copies is None else F.xxhash64(copies)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), word_count(F.col(text_col)).alias("size"),
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), word_count(F.col(text_col)).alias("size"),
                        F.struct(F.col(source_col).alias("name")).alias("host"), group.alias("group")).where("size > 0")
+
+
+def _pack_sizes(rows: DataFrame, capacity: int, together: int) -> DataFrame:
+    """Pack documents given by ``_sizes``; ``rows`` is read twice."""
     shares = rows.groupBy("host").agg(F.count("*").alias("docs"), F.sum("size").alias("words"))
     whole = shares.agg(F.sum("docs"), F.sum("words")).first()
     total, mean = (whole[0] or 1), (whole[1] or 1) / (whole[0] or 1)
@@ -129,12 +138,13 @@ def pack_apart(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Rows without an id belong to no group; equal texts among them are kept apart.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-                        F.col(source_col).alias("source"))
-    groups = Scratch(docs.sparkSession, "packing").save(
-        near_duplicates(texts).where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("group")))
-    return pack_documents(texts.join(groups, "doc_id", "left"),
-                          copies=F.coalesce("group", F.xxhash64(F.lower("text"))))
+    scratch = Scratch(docs.sparkSession, "packing")
+    sizes = scratch.save(_sizes(docs, id_col, text_col, source_col))
+    groups = (near_duplicates(docs, id_col, text_col).where("doc_id is not null")
+              .groupBy("doc_id").agg(F.min("component_id").alias("component")))
+    apart = scratch.save(sizes.join(groups, "doc_id", "left").select(
+        "doc_id", "size", "host", F.coalesce(F.xxhash64("component"), "group").alias("group")))
+    return _pack_sizes(apart, CAPACITY, TOGETHER)
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
