@@ -1,8 +1,8 @@
 """Web captures as WARC files, and their history in the order of URLs and times.
 
 Spark writes the files as text with the record end as its line separator, and
-reads them back with the record start as separator, so files of any size are
-split among tasks. A record starts with the version line and its id; ids begin
+reads them back with the record start as separator. Files are gzipped, one for
+each writing task. A record starts with the version line and its id; ids begin
 with the archive's own UUID, which no captured page can hold by chance.
 
 A page whose content was captured before is a revisit: its record keeps the
@@ -77,7 +77,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
         F.lit(f"Content-Type: application/http; msgtype=response{LINE}Content-Length: "), F.octet_length(block),
         F.lit(BLANK), block)
     path = f"{folder.rstrip('/')}/{archive}"
-    known.select(record).write.option("lineSep", BLANK).text(path)
+    known.select(record).write.options(lineSep=BLANK, compression="gzip").text(path)
     return path
 
 
