@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,7 +65,7 @@ def fit_recipe(train: DataFrame, recipe: Recipe) -> FittedRecipe:
 
 
 def encode(df: DataFrame, fitted: FittedRecipe, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Projects ``keep`` columns, the outcome and the encoded predictors."""
+    """Projects ``keep`` columns, the outcome (where the rows have one) and the encoded predictors."""
     r = fitted.recipe
     exprs = {}
     for c in fitted.predictor_order:
@@ -79,12 +79,13 @@ def encode(df: DataFrame, fitted: FittedRecipe, keep: tuple[str, ...] = ()) -> D
             exprs[c] = F.col(c).cast("double")
         else:
             exprs[c] = F.col(c)
-    return df.select(*[F.col(c) for c in keep], F.col(r.outcome),
+    known = [F.col(r.outcome)] if r.outcome in df.columns else []
+    return df.select(*[F.col(c) for c in keep], *known,
                      *[exprs[f].alias(f) for f in fitted.features])
 
 
-def complete_rows(encoded: DataFrame, features: list[str]) -> DataFrame:
-    """Rows whose predictors are all non-null and finite."""
+def is_complete(encoded: DataFrame, features: list[str]) -> Column:
+    """Whether a row's predictors are all non-null and finite."""
     cond = F.lit(True)
     for c in features:
         t = encoded.schema[c].dataType
@@ -92,7 +93,12 @@ def complete_rows(encoded: DataFrame, features: list[str]) -> DataFrame:
         if isinstance(t, (T.DoubleType, T.FloatType)):
             ok = ok & is_finite(c)
         cond = cond & ok
-    return encoded.where(cond)
+    return cond
+
+
+def complete_rows(encoded: DataFrame, features: list[str]) -> DataFrame:
+    """Rows whose predictors are all non-null and finite."""
+    return encoded.where(is_complete(encoded, features))
 
 
 def level_table(fitted: FittedRecipe, train: DataFrame) -> DataFrame:

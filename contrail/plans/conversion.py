@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from contrail.functions.numeric import log_offset
 from contrail.operators import glm
 from contrail.operators.crossval import Candidate, CrossValidation, cross_validate
-from contrail.operators.forest import Forest, score_cut_forests
+from contrail.operators.forest import Forest, ForestModel, score_cut_forests
 from contrail.operators.metrics import confusion_metrics, exact_auc, metrics_long, summarize
 from contrail.operators.recipe import Recipe, complete_rows, encode, fit_recipe, level_table
 from contrail.operators.resample import stratified_folds as deal_folds
@@ -115,11 +115,13 @@ def _logistic_candidate(run: str, recipe: Recipe) -> Candidate:
     return Candidate(run, "default", recipe, lambda feats: (logistic(), []))
 
 
+def default_forest(feats: list[str]) -> Forest:
+    return forest(FOREST_TREES, max(1, int(math.floor(math.sqrt(len(feats))))), FOREST_MIN_NODE, FOREST_SEED)
+
+
 def _default_forest_candidate() -> Candidate:
-    def make(feats):
-        mtry = max(1, int(math.floor(math.sqrt(len(feats)))))
-        return forest(FOREST_TREES, mtry, FOREST_MIN_NODE, FOREST_SEED), []
-    return Candidate("forest_default", "default", TRIMMED, make, fit_rows=FOREST_FIT_ROWS)
+    return Candidate("forest_default", "default", TRIMMED, lambda feats: (default_forest(feats), []),
+                     fit_rows=FOREST_FIT_ROWS)
 
 
 UNTUNED_RUNS = {
@@ -396,7 +398,8 @@ def tuning_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs: final models
 
-def _final_forest(train_enc: DataFrame, feats: list[str]):
+def final_forest(train_enc: DataFrame, feats: list[str]) -> ForestModel:
+    """The forest of the final model, fitted on all encoded training rows without gaps."""
     data = VectorAssembler(inputCols=feats, outputCol="_features").transform(
         complete_rows(train_enc, feats)).withColumn("_label", F.col(OUTCOME).cast("double"))
     data = data.repartition(data.sparkSession.sparkContext.defaultParallelism)
@@ -415,7 +418,7 @@ def importance_table(model, feats: list[str], spark: SparkSession) -> DataFrame:
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each predictor in the final 1000-tree forest."""
     enc, feats = encoded_training(distinct_bookings(spark, data_dir), TRIMMED)
-    return importance_table(_final_forest(enc, feats), feats, spark)
+    return importance_table(final_forest(enc, feats), feats, spark)
 
 
 def driver_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,7 +427,7 @@ def driver_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = complete_rows(enc, feats).persist()
     coefs = glm.coefficient_table(rows, OUTCOME, feats)
     glm_model, _, _ = glm.fit_logistic(rows, OUTCOME, feats)
-    forest_model = _final_forest(enc, feats)
+    forest_model = final_forest(enc, feats)
     imp = importance_table(forest_model, feats, spark)
     ranking = ranking_from_coefficients(coefs)
     out = (ranking.select(F.col("term").alias("predictor"), F.col("rank").alias("logistic_rank"),

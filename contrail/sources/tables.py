@@ -45,12 +45,18 @@ BOOKINGS_SCHEMA = T.StructType([
     T.StructField("booking_complete", T.IntegerType()),
 ])
 
+BOOKING_TIMES_SCHEMA = T.StructType([
+    T.StructField("booking_id", T.LongType()),
+    T.StructField("booked_at", T.TimestampNTZType()),
+])
+
 STOP_WORDS_SCHEMA = T.StructType([T.StructField("word", T.StringType())])
 
 SCHEMAS = {
     "review_pages": REVIEW_PAGES_SCHEMA,
     "reviews": REVIEWS_SCHEMA,
     "bookings": BOOKINGS_SCHEMA,
+    "booking_times": BOOKING_TIMES_SCHEMA,
     "stop_words": STOP_WORDS_SCHEMA,
 }
 
@@ -105,3 +111,7 @@ def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "review_pages")
+
+
+def booking_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "booking_times")
