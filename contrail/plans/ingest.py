@@ -14,16 +14,23 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.functions.cleaning import (normalize_status, parse_number, parse_review_date,
                                          status_part, strip_quotes, text_part)
 from contrail.sources import snapshots, tables
 from contrail.sources.html import REVIEW_FIELDS, review_fields
+from contrail.sources.keyed_table import read_keyed, upsert_keyed
 
 REVIEW_TYPE = "airline-reviews"
 KEY = "review_key"
-REVIEW_COLUMNS = ["review_key", "date", "review_type", "header", "rating", "status",
-                  "review_text", "page_id", "fetched_at"]
+REVIEWS_TABLE_SCHEMA = T.StructType([
+    T.StructField("review_key", T.LongType()), T.StructField("date", T.DateType()),
+    T.StructField("review_type", T.StringType()), T.StructField("header", T.StringType()),
+    T.StructField("rating", T.DoubleType()), T.StructField("status", T.StringType()),
+    T.StructField("review_text", T.StringType()), T.StructField("page_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampNTZType())])
+REVIEW_COLUMNS = REVIEWS_TABLE_SCHEMA.names
 REJECT_COLUMNS = ["page_id", "url", "fetched_at", "n_ratings", "n_dates", "n_headers", "n_bodies"]
 
 
@@ -102,13 +109,18 @@ def current_reviews(cleaned: DataFrame) -> DataFrame:
     return best.select(KEY, "_r.*").select(*REVIEW_COLUMNS)
 
 
+def stored_reviews(spark: SparkSession, reviews_table: str) -> DataFrame:
+    """The current reviews of a table that ``ingest_pages`` writes."""
+    return read_keyed(spark, reviews_table, REVIEWS_TABLE_SCHEMA)
+
+
 def ingest_pages(pages: DataFrame, reviews_table: str, rejects_table: str) -> DataFrame:
     """Parses ``pages``, records rejects and upserts current reviews; returns the table."""
     parsed = parse_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         snapshots.append_rows(rejects(parsed), rejects_table, ["page_id"])
         fresh = current_reviews(clean_records(raw_records(parsed)))
-        return snapshots.upsert_latest(fresh, reviews_table, [KEY], ["fetched_at", "page_id"])
+        return upsert_keyed(fresh, reviews_table, [KEY], ["fetched_at", "page_id"])
     finally:
         parsed.unpersist()
 

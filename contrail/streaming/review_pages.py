@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.plans.ingest import ingest_pages
+from contrail.plans.ingest import ingest_pages, stored_reviews
 from contrail.sources import snapshots
 from contrail.sources.tables import REVIEW_PAGES_SCHEMA, table_path
 
@@ -78,10 +78,4 @@ def ingest_review_pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    current = snapshots.read_current(spark, reviews)
-    if current is None:
-        return spark.createDataFrame([], "review_key bigint, date date, review_type string, "
-                                         "header string, rating double, status string, "
-                                         "review_text string, page_id bigint, "
-                                         "fetched_at timestamp_ntz")
-    return current
+    return stored_reviews(spark, reviews)
