@@ -9,42 +9,54 @@ on the driver, which bounds the vocabulary a model can hold.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from contrail.operators.ranking import top_k_exact, top_k_with_ties
+from contrail.session import ensure_checkpoint_dir, shared_dir
 
 
-@F.udf(VectorUDT())
-def _sparse(size, indices, values):
-    order = sorted(range(len(indices)), key=lambda i: indices[i])
-    return SparseVector(size, [int(indices[i]) for i in order], [float(values[i]) for i in order])
+def numbered(values: DataFrame, column: str, number: str) -> DataFrame:
+    """(number, column): the 0-based position of each distinct value in ascending order.
 
+    Values are sorted by range, so each partition counts its own and adds the
+    sizes of those before it; a checkpoint keeps partitions and counts the same.
+    """
+    ensure_checkpoint_dir(values.sparkSession)
+    placed = values.select(column).distinct().orderBy(column).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(part.alias("_part")).count().select(
+        "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_at").bitwiseAND((1 << 33) - 1)
+    return placed.withColumn("_part", part).join(starts, "_part").select(place.cast("int").alias(number), column)
 
-def term_index(counts: DataFrame, term_col: str) -> DataFrame:
-    """(term_id, term): 0-based position of each distinct term in code-point order.
 
-    The distinct terms are sorted with range partitioning and numbered with
-    ``zipWithIndex``, which counts each sorted partition and offsets it, so no
-    single task ever holds the whole vocabulary.
-    """
-    spark = counts.sparkSession
-    terms = counts.select(term_col).distinct().orderBy(term_col)
-    numbered = terms.rdd.zipWithIndex().map(lambda pair: (int(pair[1]), pair[0][0]))
-    schema = T.StructType([T.StructField("term_id", T.IntegerType(), False),
-                           T.StructField(term_col, counts.schema[term_col].dataType)])
-    return spark.createDataFrame(numbered, schema)
+def term_index(counts: DataFrame, term_col: str) -> DataFrame:
+    """(term_id, term): 0-based position of each distinct term in code-point order."""
+    return numbered(counts, term_col, "term_id")
 
 
 def document_vectors(cells: DataFrame, doc_col: str, vocab_size: int) -> DataFrame:
-    """(doc, features) sparse count vectors from (doc, term_id, n) cells."""
-    per_doc = cells.groupBy(doc_col).agg(F.collect_list("term_id").alias("_i"),
-                                         F.collect_list("n").alias("_v"))
-    return per_doc.select(doc_col, _sparse(F.lit(vocab_size), "_i", "_v").alias("features"))
+    """(doc, features) sparse count vectors from (doc, term_id, n) cells.
+
+    The matrix is written in LIBSVM's text form and read back, which is how
+    Spark makes sparse vectors without Python.
+    """
+    spark = cells.sparkSession
+    docs = numbered(cells, doc_col, "_doc").persist()
+    entries = F.transform(F.sort_array(F.collect_list(F.struct("term_id", "n"))),
+                          lambda cell: F.concat_ws(":", (cell["term_id"] + 1).cast("string"), cell["n"].cast("string")))
+    lines = cells.join(docs, doc_col).groupBy("_doc").agg(entries.alias("entries")).select(
+        F.concat_ws(" ", F.col("_doc").cast("string"), F.array_join("entries", " ")))
+    path = shared_dir(spark, "contrail-matrices", uuid.uuid4().hex)
+    lines.write.text(path)
+    vectors = spark.read.format("libsvm").option("numFeatures", max(vocab_size, 1)).load(path)
+    return vectors.withColumn("_doc", F.col("label").cast("int")).join(docs, "_doc").select(doc_col, "features")
 
 
 def fit_lda(vectors: DataFrame, k: int, seed: int = 1234, max_iter: int = 50):

@@ -30,3 +30,17 @@ def test_document_topics_sum_to_one(spark):
     index = spark.createDataFrame([(i, f"t{i}") for i in range(8)], "term_id int, stem string")
     betas = tp.topic_terms(model, index, "stem").groupBy("topic").agg(F.sum("beta").alias("s"))
     assert all(math.isclose(r["s"], 1.0, rel_tol=1e-6) for r in betas.collect())
+
+
+def test_count_vectors_without_python(spark):
+    from contrail.operators.topics import document_vectors, term_index
+
+    # Made-up counts.
+    rows = [("b", "x", 3), ("a", "z", 1), ("a", "é", 2), ("a", "x", 5), (None, "y", 1)]
+    counts = spark.createDataFrame(rows, "doc string, term string, n bigint")
+    index = term_index(counts.repartition(5), "term")
+    assert sorted((r.term_id, r.term) for r in index.collect()) == [(0, "x"), (1, "y"), (2, "z"), (3, "é")]
+    vectors = document_vectors(counts.where("doc is not null").join(index, "term"), "doc", 4)
+    assert {r.doc: r.features.toArray().tolist() for r in vectors.collect()} == {"a": [5, 0, 1, 2], "b": [3, 0, 0, 0]}
+    plan = vectors._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Arrow" not in plan
