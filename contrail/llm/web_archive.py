@@ -25,7 +25,7 @@ LINE = "\r\n"
 BLANK = LINE + LINE
 START = "WARC/1.1" + LINE + "WARC-Record-ID: <urn:uuid:{archive}#"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Captures that one merge task holds, and those that a record needs to tell about itself.
+#: Captures that one merge task holds, and the columns of a capture, those it is sorted by first.
 MERGED_TOGETHER = 250_000
 CAPTURE = ["url_key", "captured_at", "page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]
 
