@@ -11,6 +11,8 @@ an upsert that gives the same table when rerun over pages already loaded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +38,11 @@ REJECT_COLUMNS = ["page_id", "url", "fetched_at", "n_ratings", "n_dates", "n_hea
 
 # ---------------------------------------------------------------- building blocks
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Adds the parsed field arrays (``rating``, ``date``, ``header``, ``body`` and
-    their ``*_keys``) and the four counts; drops the HTML."""
-    parsed = pages.select("page_id", "url", "fetched_at", review_fields("html").alias("_f"))
-    parsed = parsed.select("page_id", "url", "fetched_at", "_f.*")
+    their ``*_keys``) and the four counts; drops the HTML unless ``keep`` names it."""
+    parsed = pages.select("page_id", "url", "fetched_at", *keep, review_fields("html").alias("_f"))
+    parsed = parsed.select("page_id", "url", "fetched_at", *keep, "_f.*")
     return (parsed.withColumn("n_ratings", F.size("rating").cast("int"))
                   .withColumn("n_dates", F.size("date").cast("int"))
                   .withColumn("n_headers", F.size("header").cast("int"))

@@ -1,4 +1,4 @@
-"""How what reviews say changes from year to year, and charts of their most telling terms."""
+"""How what reviews say changes from year to year and goes with their rating, and charts of telling terms."""
 
 from __future__ import annotations
 
@@ -59,6 +59,35 @@ def rising_phrases(reviews: DataFrame, stop_words: DataFrame, k: int = 25) -> Da
                          (share - share_before).alias("rise"), F.col("rank").cast("int").alias("rank"))
 
 
+def rating_effects(reviews: DataFrame, stop_words: DataFrame, k: int = 25) -> DataFrame:
+    """The words and two-word phrases whose reviews rate farthest from the mean, ``k`` a side with ties.
+
+    ``z`` is the distance of a term's mean rating from that of all rated reviews,
+    in standard errors, so a term needs both a clear effect and enough reviews.
+    A review counts once for a term. Ratings are summed as decimals: sums don't
+    depend on the order of rows, and equal means tie. Terms with a stop word or a
+    digit are left out. If all ratings are equal there are no rows.
+    """
+    exact = F.col("rating").cast("decimal(20,6)")
+    rated = reviews.where(F.col("rating").isNotNull()).select("rating", exact.alias("_exact"), "review_text")
+    overall = rated.agg((F.sum("_exact").cast("double") / F.count("*")).alias("_mean"), F.stddev_pop("rating").alias("_spread"))
+
+    words = rated.select("_exact", word_tokens("review_text").alias("words"))
+    terms = F.array_distinct(F.concat("words", F.transform(ngram_structs("words", 2), lambda gram: gram["ngram"])))
+    found = words.select("_exact", F.explode(terms).alias("term")).where(~has_digit("term"))
+    counts = found.groupBy("term").agg(F.count("*").alias("n_reviews"), F.sum("_exact").alias("_sum"))
+    parts = F.split("term", " ")
+    counts = counts.select("*", F.size(parts).alias("n_words"), parts[0].alias("_first"), F.element_at(parts, -1).alias("_last"))
+    for word in ("_first", "_last"):
+        counts = remove_stop_words(counts, stop_words, word)
+
+    scored = counts.withColumn("mean_rating", F.col("_sum").cast("double") / F.col("n_reviews")).crossJoin(F.broadcast(overall)).withColumn(
+        "z", F.try_divide((F.col("mean_rating") - F.col("_mean")) * F.sqrt("n_reviews"), F.col("_spread")))
+    sided = scored.where("z != 0").withColumn("side", F.when(F.col("z") < 0, "low").otherwise("high"))
+    ranked = top_k_with_ties(sided, ["n_words", "side"], [F.desc(F.abs("z"))], k, rank_col="rank")
+    return ranked.select("n_words", "side", "term", "n_reviews", "mean_rating", "z", F.col("rank").cast("int").alias("rank"))
+
+
 def in_chart_order(scored: DataFrame) -> DataFrame:
     """``(chart, class, term, tf_idf)`` with each term's median score over all classes and its position.
 
@@ -76,6 +105,11 @@ def growing_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return rising_phrases(negative, tables.stop_words(spark, data_dir))
 
 
+def term_rating_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words and phrases whose reviews rate lowest and highest."""
+    return rating_effects(tables.reviews(spark, data_dir), tables.stop_words(spark, data_dir))
+
+
 def distinctive_term_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of every chart of distinctive words and phrases, in one order for all classes."""
     parts = [job(spark, data_dir).select(F.lit(name).alias("chart"), F.col(group).alias("class"), "term", "tf_idf")

@@ -86,8 +86,8 @@ def topic_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         "k", "topic", "term", "beta", F.col("rank").cast("int"))
 
 
-def review_topic_mix(spark: SparkSession, data_dir: str, k: int = REVIEW_TOPICS) -> DataFrame:
-    """Every review's topic proportions, with each review as its own document."""
+def _review_model(spark: SparkSession, data_dir: str, k: int):
+    """(topic proportions of every review, term weights of every topic), each review being a document."""
     reviews, stop = tables.reviews(spark, data_dir), tables.stop_words(spark, data_dir)
     docs = reviews.where(F.col("review_text").isNotNull()).select("review_id", "review_text")
     counts = clean_stem_counts(docs, stop, "review_id").persist()
@@ -95,4 +95,36 @@ def review_topic_mix(spark: SparkSession, data_dir: str, k: int = REVIEW_TOPICS)
     cells = counts.join(index, "stem").select("review_id", "term_id", "n")
     vectors = tp.document_vectors(cells, "review_id", index.count()).persist()
     model = tp.fit_lda(vectors, k, TOPIC_SEED)
-    return tp.document_topics(model, vectors, "review_id")
+    return tp.document_topics(model, vectors, "review_id"), tp.topic_terms(model, index, "stem")
+
+
+def review_topic_mix(spark: SparkSession, data_dir: str, k: int = REVIEW_TOPICS) -> DataFrame:
+    """Every review's topic proportions, with each review as its own document."""
+    return _review_model(spark, data_dir, k)[0]
+
+
+def yearly_topics(mix: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each topic's mean share and rating in each calendar year of ``reviews``.
+
+    ``mix`` holds a proportion for every topic of a review. A review counts for a
+    topic's rating by its proportion. Undated reviews belong to no year, and
+    unrated ones count for shares only.
+    """
+    dated = reviews.where(F.col("date").isNotNull()).select("review_id", F.year("date").alias("year"), "rating")
+    weight = F.when(F.col("rating").isNotNull(), F.col("proportion"))
+    mean = F.try_divide(F.sum(weight * F.col("rating")), F.sum(weight))
+    # Rounding may carry a weighted mean of equal ratings past them.
+    inside = F.when(mean.isNotNull(), F.greatest(F.min("rating"), F.least(F.max("rating"), mean)))
+    return mix.join(dated, "review_id").groupBy("year", "topic").agg(
+        F.count("*").alias("n_reviews"), F.avg("proportion").alias("share"), inside.alias("mean_rating"))
+
+
+def topic_trends(spark: SparkSession, data_dir: str, k: int = REVIEW_TOPICS) -> DataFrame:
+    """Each review topic's share and rating from year to year, with the stems that describe it."""
+    mix, weights = _review_model(spark, data_dir, k)
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "term")))
+    names = tp.top_terms(weights, 20, ties=False).groupBy("topic").agg(
+        F.array_join(F.transform(ranked, lambda t: t["term"]), " ").alias("top_terms"))
+    reviews = tables.reviews(spark, data_dir).where(F.col("review_text").isNotNull())
+    return yearly_topics(mix, reviews).join(names, "topic").select(
+        "year", "topic", "n_reviews", "share", "mean_rating", "top_terms")

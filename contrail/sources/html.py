@@ -155,3 +155,81 @@ def review_fields(html: str | Column) -> Column:
     # Spark copies a deterministic expression into every filter and column that uses it.
     parse_once = _page_fields_udf.asNondeterministic()
     return parse_once(F.col(html) if isinstance(html, str) else html)
+
+
+@dataclass
+class _Article:
+    """A review container: its depth among open elements, its key, its field texts, and whether its end tag was seen."""
+    depth: int
+    key: int | None
+    texts: dict[str, list[list[str]]]
+    ended: bool = False
+
+
+class _ArticleParser(_FieldParser):
+    """Also notes in which review container each field stands."""
+
+    def __init__(self, fields: dict[str, Selector]):
+        super().__init__(fields)
+        self.articles: list[_Article] = []
+        self.open_articles: list[_Article] = []
+
+    def _start(self, handle, tag, attrs):
+        before = {name: len(texts) for name, texts in self.texts.items()}
+        handle(tag, attrs)
+        if self.open_articles:
+            for name, texts in self.texts.items():
+                self.open_articles[-1].texts[name].extend(texts[before[name]:])
+
+    def handle_starttag(self, tag, attrs):
+        self._start(super().handle_starttag, tag, attrs)
+        if REVIEW_CONTAINER.matches(tag, {k: (v or "") for k, v in attrs}):
+            article = _Article(len(self.stack) - 1, self.stack[-1][2], {name: [] for name in self.fields})
+            self.articles.append(article)
+            self.open_articles.append(article)
+
+    def handle_startendtag(self, tag, attrs):
+        self._start(super().handle_startendtag, tag, attrs)
+
+    def handle_endtag(self, tag):
+        before = len(self.stack)
+        super().handle_endtag(tag)
+        depth = len(self.stack)
+        while depth < before and self.open_articles and self.open_articles[-1].depth >= depth:
+            # Elements inside the one that the tag names close without an end tag of their own.
+            article = self.open_articles.pop()
+            article.ended = article.depth == depth
+
+
+def whole_articles(html: str | None) -> list[tuple[int, str | None, str, str, str]]:
+    """``(review key, rating, date, header, body)`` of every whole review container, in document order.
+
+    A whole one has its end tag, a key, one date, one header, one body and at
+    most one rating. A field belongs to the innermost container around it.
+    """
+    p = _ArticleParser(REVIEW_FIELDS)
+    p.feed(html or "")
+    p.close()
+    found = []
+    for article in p.articles:
+        texts = {name: ["".join(t) for t in article.texts[name]] for name in REVIEW_FIELDS}
+        single = all(len(texts[name]) == 1 for name in ("date", "header", "body"))
+        if article.ended and article.key is not None and single and len(texts["rating"]) <= 1:
+            found.append((article.key, *[texts[name][0] if texts[name] else None for name in REVIEW_FIELDS]))
+    return found
+
+
+ARTICLES_TYPE = T.StructType([T.StructField("review_key", T.ArrayType(T.LongType()))] + [
+    T.StructField(f"{name}_text", T.ArrayType(T.StringType())) for name in REVIEW_FIELDS])
+
+
+@F.pandas_udf(ARTICLES_TYPE)
+def _articles_udf(html: pd.Series) -> pd.DataFrame:
+    pages = [whole_articles(page) for page in html]
+    return pd.DataFrame({name: [[article[i] for article in page] for page in pages]
+                         for i, name in enumerate(ARTICLES_TYPE.fieldNames())})
+
+
+def review_articles(html: str | Column) -> Column:
+    """Struct of arrays with one place for each whole review container of a page (see ``whole_articles``)."""
+    return _articles_udf.asNondeterministic()(F.col(html) if isinstance(html, str) else html)

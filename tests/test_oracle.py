@@ -11,8 +11,12 @@ from contrail.plans import conversion as cv
 from contrail.plans import conversion_sql as cv_sql
 from contrail.plans import loading as ld
 from contrail.plans import loading_sql as ld_sql
+from contrail.plans import markets as mk
+from contrail.plans import markets_sql as mk_sql
 from contrail.plans import text_mining as tm
 from contrail.plans import text_mining_sql as tm_sql
+from contrail.plans import text_trends as tt
+from contrail.plans import text_trends_sql as tt_sql
 from tests.oracle import assert_same
 
 CASES = [
@@ -50,6 +54,8 @@ CASES = [
     (cv.sensitivity_specificity, cv_sql.SENSITIVITY_SPECIFICITY_SQL),
     (cv.roc_auc, cv_sql.ROC_AUC_SQL),
     (cv.regular_grids, cv_sql.REGULAR_GRIDS_SQL),
+    (mk.market_adjusted_drivers, mk_sql.MARKET_ADJUSTED_DRIVERS_SQL),
+    (tt.term_rating_effect, tt_sql.TERM_RATING_EFFECT_SQL),
     (ld.load_bookings, ld_sql.CLEAN_BOOKINGS_SQL),
     (ld.load_review_export, ld_sql.LABELLED_REVIEWS_SQL),
 ]
