@@ -17,12 +17,13 @@ from contrail.plans.bookings_profile import OUTCOME
 from contrail.plans.loading import load_bookings
 
 MARKET = ("route", "booking_origin")
+#: Each driver and the SQL expression that gives its 1 or 0.
 DRIVERS = {
-    "wants_extra_baggage": F.col("wants_extra_baggage"),
-    "wants_preferred_seat": F.col("wants_preferred_seat"),
-    "wants_in_flight_meals": F.col("wants_in_flight_meals"),
-    "sales_channel_Mobile": (F.col("sales_channel") == "Mobile").cast("int"),
-    "trip_type_RoundTrip": (F.col("trip_type") == "RoundTrip").cast("int"),
+    "wants_extra_baggage": "wants_extra_baggage",
+    "wants_preferred_seat": "wants_preferred_seat",
+    "wants_in_flight_meals": "wants_in_flight_meals",
+    "sales_channel_Mobile": "int(sales_channel = 'Mobile')",
+    "trip_type_RoundTrip": "int(trip_type = 'RoundTrip')",
 }
 
 
@@ -33,7 +34,7 @@ def _cells(name: str, driver: Column) -> Column:
     return F.struct(F.lit(name).alias("driver"), n(1, 1).alias("a"), n(1, 0).alias("b"), n(0, 1).alias("c"), n(0, 0).alias("d"))
 
 
-def market_effects(bookings: DataFrame, drivers: Mapping[str, Column]) -> DataFrame:
+def market_effects(bookings: DataFrame, drivers: Mapping[str, str]) -> DataFrame:
     """The odds ratio of completion for each driver, over all bookings and within markets.
 
     A driver is 1 or 0; bookings where it is neither don't count for it. One
@@ -43,7 +44,7 @@ def market_effects(bookings: DataFrame, drivers: Mapping[str, Column]) -> DataFr
     sign of the effect. Figures whose denominator is 0 are null, and a table
     without bookings gives no rows.
     """
-    markets = bookings.groupBy(*MARKET).agg(F.array(*[_cells(name, col) for name, col in drivers.items()]).alias("cells"))
+    markets = bookings.groupBy(*MARKET).agg(F.array(*[_cells(name, F.expr(value)) for name, value in drivers.items()]).alias("cells"))
     a, b, c, d = (F.col(x) for x in "abcd")
     n = a + b + c + d
     telling = (a + b > 0) & (c + d > 0) & (a + c > 0) & (b + d > 0)

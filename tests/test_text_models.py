@@ -74,8 +74,8 @@ def test_drivers_within_markets(spark):
     rows = [(route, None, x, y) for route, counts in cells.items()
             for (x, y), n in zip(((1, 1), (1, 0), (0, 1), (0, 0)), counts) for _ in range(n)] + [("AB", None, None, 1)]
     bookings = spark.createDataFrame(rows, "route string, booking_origin string, x int, booking_complete int")
-    r = market_effects(bookings, {"x": F.col("x")}).first()
+    r = market_effects(bookings, {"x": "x"}).first()
     assert (r.n_bookings, r.n_markets) == (41, 2)
     assert r.crude_odds_ratio == pytest.approx(14 * 12 / (6 * 9)) and r.adjusted_odds_ratio == pytest.approx(1) and r.z == pytest.approx(0)
-    alone = market_effects(bookings.where("route = 'EF'"), {"x": F.col("x")}).first()
+    alone = market_effects(bookings.where("route = 'EF'"), {"x": "x"}).first()
     assert tuple(alone)[1:] == (5, 0, None, None, None)
