@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from contrail.llm import metric_tree as mt
 from contrail.llm.scratch import Scratch
 
-#: Vectors in a tree, and queries that one task runs against it.
-TREE_ROWS, QUERY_ROWS = 8192, 512
+#: Vectors in a tree; the fewest queries that one task runs against it, and how many where there are plenty.
+TREE_ROWS, QUERY_ROWS, MANY_QUERY_ROWS = 8192, 512, 4096
 
 
 def _matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
@@ -82,7 +82,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id
 
     Vectors are dealt into trees of about 8192 by a hash of their id; every
     block of queries is run against every tree, and the best of all trees are
-    ranked. Neither side is ever held whole.
+    ranked. Neither side is ever held whole: blocks meet in a sorted join, because
+    a broadcast would gather a copy of every query block for every tree. Large
+    tables take larger query blocks, so that trees are copied less often.
 
     Defined cases: null vectors, null ids and vectors with null, infinite or
     not-a-number components take no part; shorter vectors count as ending in
@@ -96,7 +98,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id
     rows = scratch.save(vectors.where(F.col(id_col).isNotNull() & F.coalesce(whole, F.lit(False))).select(
         F.col(id_col).cast("long").alias("vec_id"), value.alias("vector"), is_query.alias("asks")))
     count, asked, width = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("vector"))).first()
-    trees, parts = max(1, -(-count // TREE_ROWS)), max(1, -(-asked // QUERY_ROWS))
+    trees = max(1, -(-count // TREE_ROWS))
+    parts = max(1, min(-(-asked // QUERY_ROWS), max(16, -(-asked // MANY_QUERY_ROWS))))
 
     def dealt(table: DataFrame, blocks: int) -> DataFrame:
         return (table.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), "vec_id", "vector")
@@ -107,7 +110,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id
     queries = scratch.save(dealt(asking, parts).mapInArrow(partial(_gather, width=width or 0), "block int, packed binary"))
     meetings = (queries.select(F.col("block").alias("part"), F.col("packed").alias("queries"),
                                F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("block"))
-                .join(grown.withColumnRenamed("packed", "tree"), "block").repartition("block", "part"))
+                .join(grown.withColumnRenamed("packed", "tree").hint("merge"), "block").repartition("block", "part"))
     found = meetings.select("tree", "queries").mapInArrow(
         partial(_search, k=k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
