@@ -11,25 +11,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.operators.binned_forest import BinnedForestModel
 from contrail.operators.recipe import FittedRecipe, Recipe, encode, is_complete
 
+ForestLike = RandomForestClassificationModel | BinnedForestModel
 
-def save_forest(model: RandomForestClassificationModel, recipe: FittedRecipe, path: str) -> None:
+
+def save_forest(model: ForestLike, recipe: FittedRecipe, path: str) -> None:
     """Write ``model`` and its fitted recipe below ``path``, which must be free."""
-    model.write().save(f"{path}/model")
-    text = json.dumps(dataclasses.asdict(recipe))
+    model.save(f"{path}/model")
+    text = json.dumps(dataclasses.asdict(recipe) | {"binned": isinstance(model, BinnedForestModel)})
     spark = SparkSession.builder.getOrCreate()
     spark.createDataFrame([(text,)], "recipe string").coalesce(1).write.text(f"{path}/recipe")
 
 
-def load_forest(spark: SparkSession, path: str) -> tuple[RandomForestClassificationModel, FittedRecipe]:
+def load_forest(spark: SparkSession, path: str) -> tuple[ForestLike, FittedRecipe]:
     """A model and recipe written by ``save_forest``."""
     saved = json.loads(spark.read.text(f"{path}/recipe").first()[0])
+    kind = BinnedForestModel if saved.pop("binned") else RandomForestClassificationModel
     plain = {k: tuple(v) if isinstance(v, list) else v for k, v in saved.pop("recipe").items()}
-    return RandomForestClassificationModel.load(f"{path}/model"), FittedRecipe(Recipe(**plain), **saved)
+    return kind.load(f"{path}/model"), FittedRecipe(Recipe(**plain), **saved)
 
 
-def score_rows(rows: DataFrame, model: RandomForestClassificationModel, recipe: FittedRecipe,
+def score_rows(rows: DataFrame, model: ForestLike, recipe: FittedRecipe,
                keep: tuple[str, ...]) -> DataFrame:
     """``keep`` columns, ``p_complete`` and ``predicted`` for every row.
 
