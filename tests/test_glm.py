@@ -42,3 +42,13 @@ def test_made_up_data(spark):
     _check(table, x, y, ["a", "b", "c"])
     flat = table.where("term = 'flat'").first()
     assert flat["estimate"] is None
+
+
+def test_passes_of_a_fit_read_saved_rows_and_shuffle_nothing(spark):
+    from contrail.plans import conversion as cv
+
+    rows = spark.range(80).selectExpr("id AS booking_id", "int(id % 2) AS booking_complete", "'r' AS route", "'o' AS booking_origin",
+                                      "id % 7 AS purchase_lead", "id % 5 AS length_of_stay", "if(id % 3 = 0, 'a', 'b') AS channel")
+    encoded, names = cv.encoded_training(rows.union(rows).dropDuplicates(), cv.BASIC)
+    assert names == ["purchase_lead", "length_of_stay", "channel_b"] and encoded.count() == 60
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
