@@ -43,3 +43,12 @@ def test_passes_of_large_fits_take_a_bounded_number_of_tasks():
     from contrail.operators.crossval import fit_partitions
 
     assert [fit_partitions(n, 12) for n in (0, 50_000, 50_001, 10_000_000, 60_000_000)] == [1, 1, 2, 24, 24]
+
+
+def test_tasks_receive_the_functions_they_run():
+    """Executors may have no copy of the package."""
+    from pyspark import cloudpickle
+
+    from contrail.operators import binned_forest
+
+    assert b"drawn_ones" in cloudpickle.dumps(binned_forest._grow)
