@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.text import has_digit, ngram_structs, word_tokens
@@ -59,64 +61,63 @@ def term_counts(df: DataFrame, group: Sequence[str], term_col: str = "term",
     return df.groupBy(*group, term_col).agg(F.count(F.lit(1)).alias(n_col))
 
 
-def _substring_hits(tokens: DataFrame, vocabulary: DataFrame, token_col: str,
-                    term_col: str) -> DataFrame:
-    """Distinct tokens that contain at least one vocabulary term as a substring.
+def containing_any(words: Sequence[str]) -> Callable[[str], Column]:
+    """For a column of token arrays, whether each token has one of ``words`` as a literal substring."""
+    known = frozenset(w for w in words if w)
+    lengths = sorted({len(w) for w in known})
 
-    Every substring of a token whose length equals some vocabulary term's length
-    is generated and equi-joined with the vocabulary, so the test is a hash
-    lookup rather than a regex with thousands of alternatives.
+    @F.arrow_udf("array<boolean>")
+    def marks(tokens: pa.Array) -> pa.Array:
+        flat = tokens.flatten().dictionary_encode()  # each distinct token of a batch is looked up once
+        found = [any(t[i:i + size] in known for size in lengths for i in range(len(t) - size + 1)) for t in flat.dictionary.to_pylist()]
+        ends = pc.subtract(tokens.offsets, tokens.offsets[0])
+        return pa.ListArray.from_arrays(ends, pa.array(found, pa.bool_()).take(flat.indices))
+
+    return marks
+
+
+def phrases_with(df: DataFrame, text_col: str, n: int, vocabulary: DataFrame, keep: Sequence[str] = (),
+                 term_col: str = "term") -> DataFrame:
+    """One row per ``n``-word window in which some term of ``vocabulary`` occurs as a literal substring.
+
+    Terms have no spaces, so one occurs in a window exactly when it occurs in one
+    of its tokens. Tokens are tested before windows form, so that no other phrase
+    is ever counted or shuffled. The vocabulary goes to every task and should be
+    the top of a ranking. An empty one matches nothing.
     """
-    vocab = vocabulary.select(F.col(term_col).alias("_v")).where(
-        F.col("_v").isNotNull() & (F.length("_v") > 0)).distinct()
-    lengths = sorted(r[0] for r in vocab.select(F.length("_v").alias("l")).distinct().collect())
-    if not lengths:
-        return tokens.select(token_col).limit(0)
-    lens = F.array(*[F.lit(int(x)) for x in lengths])
-    t = F.col(token_col)
-    subs = F.flatten(F.transform(
-        lens,
-        lambda ln: F.when(
-            F.length(t) >= ln,
-            F.transform(F.sequence(F.lit(1), F.length(t) - ln + 1),
-                        lambda i: F.substring(t, i, ln)),
-        ).otherwise(F.array().cast("array<string>")),
-    ))
-    cand = tokens.select(token_col).distinct().select(token_col, F.explode(subs).alias("_sub"))
-    return cand.join(vocab, cand["_sub"] == vocab["_v"], "left_semi").select(token_col).distinct()
-
-
-def vocabulary_match(df: DataFrame, vocabulary: DataFrame, term_col: str = "term",
-                     vocab_col: str = "term") -> DataFrame:
-    """Keeps rows whose n-gram contains some vocabulary term as a literal substring.
-
-    Vocabulary terms have no spaces, so a term is a substring of an n-gram
-    exactly when it is a substring of one of the n-gram's tokens. The test runs
-    once per distinct token, then once per distinct n-gram, and the result is a
-    semi-join on the n-gram. An empty vocabulary matches nothing.
+    marks = containing_any([r[0] for r in vocabulary.select("term").where(F.col("term").isNotNull()).distinct().collect()])
+    tokens = df.select(*keep, word_tokens(text_col).alias("_toks")).where(F.size("_toks") >= n)
+    marked = tokens.withColumn("_hits", marks("_toks"))
+    starts = F.filter(F.sequence(F.lit(1), F.size("_toks") - F.lit(n - 1)), lambda i: F.exists(F.slice("_hits", i, n), lambda hit: hit))
+    return marked.select(*keep, F.explode(F.transform(starts, lambda i: F.array_join(F.slice("_toks", i, n), " "))).alias(term_col))
+
+
+def class_term_counts(df: DataFrame, group: str, classes: Sequence[str], term_col: str = "term", n_col: str = "n") -> DataFrame:
+    """(group, term, n, n_classes): occurrences per class, and in how many of ``classes`` the term occurs.
+
+    A term's counts for all classes share a row until they are complete, so
+    terms are shuffled once.
     """
-    distinct_terms = df.select(F.col(term_col).alias("_term")).distinct()
-    term_tokens = distinct_terms.select(
-        "_term", F.explode(F.array_distinct(F.split("_term", " "))).alias("_tok"))
-    hits = _substring_hits(term_tokens, vocabulary.select(F.col(vocab_col).alias("term")),
-                           "_tok", "term")
-    kept = term_tokens.join(hits, "_tok", "left_semi").select("_term").distinct()
-    return df.join(kept, df[term_col] == kept["_term"], "left_semi")
+    per_term = df.groupBy(term_col).agg(*[F.count_if(F.col(group) == c).alias(f"_n{i}") for i, c in enumerate(classes)])
+    found = F.filter(F.array(*[F.struct(F.lit(c).alias(group), F.col(f"_n{i}").alias(n_col)) for i, c in enumerate(classes)]),
+                     lambda cell: cell[n_col] > 0)
+    return per_term.select(term_col, F.size(found).alias("n_classes"), F.inline(found)).select(group, term_col, n_col, "n_classes")
 
 
 def class_tf_idf(counts: DataFrame, group: str, term_col: str = "term",
-                 n_col: str = "n") -> DataFrame:
+                 n_col: str = "n", classes_col: str | None = None) -> DataFrame:
     """Adds ``tf``, ``idf`` and ``tf_idf`` where each group is one document.
 
     ``tf = n / total n of the group``; ``idf = ln(groups present / groups with
     the term)``. Rows with a null group are left out before counting groups.
     Group totals are a small table (one row per group) joined back; the
-    per-term document frequency is a window over the term.
+    per-term document frequency is ``classes_col``, or else a window over the term.
     """
     counts = counts.filter(F.col(group).isNotNull())
     totals = counts.groupBy(group).agg(F.sum(n_col).alias("_total"))
     totals = totals.withColumn("_groups", F.count(F.lit(1)).over(Window.partitionBy()))
-    with_df = counts.withColumn("_df", F.count(F.lit(1)).over(Window.partitionBy(term_col)))
+    frequency = F.col(classes_col) if classes_col else F.count(F.lit(1)).over(Window.partitionBy(term_col))
+    with_df = counts.withColumn("_df", frequency)
     out = with_df.join(totals, group)
     out = (out.withColumn("tf", F.col(n_col) / F.col("_total"))
               .withColumn("idf", F.ln(F.col("_groups") / F.col("_df")))

@@ -18,8 +18,8 @@ from contrail.functions.labels import NEGATIVE, POSITIVE, sentiment
 from contrail.functions.text import mentions
 from contrail.operators.distribution import equal_width_histogram
 from contrail.operators.ranking import top_k_exact, top_k_with_ties, with_row_rank
-from contrail.operators.text import (class_tf_idf, drop_digit_terms, ngrams, remove_stop_words,
-                                     term_counts, tokenize, vocabulary_match)
+from contrail.operators.text import (class_term_counts, class_tf_idf, drop_digit_terms, ngrams, phrases_with,
+                                     remove_stop_words, term_counts, tokenize)
 from contrail.sources import tables
 
 BOILERPLATE_HEADER = "Airline customer review"
@@ -50,13 +50,16 @@ def clean_word_counts(labelled: DataFrame, stop_words: DataFrame, group: str = "
     return term_counts(toks, [group], "term")
 
 
-def phrase_counts(labelled: DataFrame, n: int, group: str = "sentiment",
-                  drop_digits: bool = True, text_col: str = "review_text") -> DataFrame:
-    """(group, term, n) over sliding ``n``-word phrases, stop words kept."""
-    grams = ngrams(labelled, text_col, n, keep=[group], term_col="term", position_col=None)
-    if drop_digits:
-        grams = drop_digit_terms(grams, "term")
-    return term_counts(grams, [group], "term")
+def phrases(labelled: DataFrame, n: int, vocabulary: DataFrame, drop_digits: bool = True) -> DataFrame:
+    """(sentiment, term) for every sliding ``n``-word phrase that holds a vocabulary word, stop words kept."""
+    grams = phrases_with(labelled, "review_text", n, vocabulary, keep=["sentiment"])
+    return drop_digit_terms(grams, "term") if drop_digits else grams
+
+
+def scored_phrases(labelled: DataFrame, n: int, vocabulary: DataFrame, drop_digits: bool = True) -> DataFrame:
+    """Class-level tf-idf of the phrases that hold a vocabulary word."""
+    counts = class_term_counts(phrases(labelled, n, vocabulary, drop_digits), "sentiment", (NEGATIVE, POSITIVE))
+    return class_tf_idf(counts, "sentiment", classes_col="n_classes")
 
 
 def vocabulary_top_with_ties(word_counts: DataFrame, k: int = 800) -> DataFrame:
@@ -91,15 +94,17 @@ def union_vocabulary(positive: DataFrame, negative: DataFrame) -> DataFrame:
 
 def distinctive_terms(counts: DataFrame, k: int, group: str = "sentiment") -> DataFrame:
     """Class-level tf-idf and the top ``k`` terms per group, ties kept."""
-    scored = class_tf_idf(counts, group)
+    return most_distinctive(class_tf_idf(counts, group), k, group)
+
+
+def most_distinctive(scored: DataFrame, k: int, group: str = "sentiment") -> DataFrame:
     return top_k_with_ties(scored, [group], [F.desc("tf_idf")], k).select(
         group, "term", "n", "tf", "idf", "tf_idf")
 
 
 def distinctive_phrases(labelled: DataFrame, vocabulary: DataFrame, n: int, k: int,
                         drop_digits: bool = True) -> DataFrame:
-    counts = vocabulary_match(phrase_counts(labelled, n, drop_digits=drop_digits), vocabulary)
-    return distinctive_terms(counts, k)
+    return most_distinctive(scored_phrases(labelled, n, vocabulary, drop_digits), k)
 
 
 def keyword_drilldown(reviews: DataFrame, stop_words: DataFrame, keyword: str, k: int) -> DataFrame:
@@ -112,8 +117,7 @@ def keyword_drilldown(reviews: DataFrame, stop_words: DataFrame, keyword: str, k
     pos, neg = class_vocabularies(labelled, stop_words)
     vocab = union_vocabulary(pos, neg)
     subset = labelled.where(mentions("review_text", keyword))
-    counts = vocabulary_match(phrase_counts(subset, 2), vocab)
-    scored = class_tf_idf(counts, "sentiment").where(F.col("tf_idf") != 0)
+    scored = scored_phrases(subset, 2, vocab).where(F.col("tf_idf") != 0)
     return top_k_exact(scored, ["sentiment"], [F.desc("tf_idf"), F.desc("n"), F.asc("term")], k,
                        rank_col="rank").select(*SCORE_COLUMNS, "rank")
 
@@ -211,8 +215,7 @@ def _class_phrase_counts(spark: SparkSession, data_dir: str, cls: str) -> DataFr
     labelled = labelled_rows(reviews)
     pos, neg = class_vocabularies(labelled, stop)
     vocab = pos if cls == POSITIVE else neg
-    counts = phrase_counts(labelled.where(F.col("sentiment") == cls), 2, drop_digits=False)
-    return vocabulary_match(counts, vocab).select("term", "n")
+    return term_counts(phrases(labelled.where(F.col("sentiment") == cls), 2, vocab, drop_digits=False), [])
 
 
 def positive_phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,10 +239,8 @@ def word_cloud_weights(spark: SparkSession, data_dir: str, max_size: float = 10.
     reviews, stop = _inputs(spark, data_dir)
     labelled = labelled_rows(reviews)
     pos, neg = class_vocabularies(labelled, stop)
-    pos_phr = vocabulary_match(phrase_counts(labelled.where(F.col("sentiment") == POSITIVE), 2,
-                                             drop_digits=False), pos)
-    neg_phr = vocabulary_match(phrase_counts(labelled.where(F.col("sentiment") == NEGATIVE), 2,
-                                             drop_digits=False), neg)
+    pos_phr, neg_phr = (term_counts(phrases(labelled.where(F.col("sentiment") == cls), 2, vocab, drop_digits=False), [])
+                        for cls, vocab in ((POSITIVE, pos), (NEGATIVE, neg)))
     clouds = (pos.where(F.col("n") >= 100).select(F.lit("positive_words").alias("cloud"), "term", "n")
               .unionByName(pos_phr.where(F.col("n") > 50).select(
                   F.lit("positive_phrases").alias("cloud"), "term", "n"))
