@@ -52,3 +52,32 @@ def test_tasks_receive_the_functions_they_run():
     from contrail.operators import binned_forest
 
     assert b"drawn_ones" in cloudpickle.dumps(binned_forest._grow)
+
+
+def test_cuts_of_several_folds_equal_quantiles_of_a_plain_sort(spark):
+    from contrail.operators.binned_forest import BINS, quantile_cuts
+
+    rows = [(i % 2, [float(i * 37 % 101), float(i % 3)]) for i in range(500)]
+    table = spark.createDataFrame(rows, "fold int, v array<double>")
+    for k, found in enumerate(quantile_cuts(table, "v", [F.col("fold") != 0, F.col("fold") != 1])):
+        for i, cuts in enumerate(found):
+            own = sorted(v[i] for fold, v in rows if fold != k)
+            assert cuts == sorted({own[max(1, -(-q * len(own) // BINS)) - 1] for q in range(BINS - 1)})
+
+
+def test_tuned_forests_learn_from_every_row_outside_the_fold(spark):
+    """4,096 rows in 1,024 cells, each with a class of its own: a few hundred rows don't tell the others' class."""
+    from contrail.operators.crossval import cross_validate
+    from contrail.plans import conversion as cv
+
+    cell = F.col("booking_id") % 1024
+    rows = spark.range(4096).withColumnRenamed("id", "booking_id").select(
+        "booking_id", (F.crc32(cell.cast("string")) % 2).cast("int").alias("booking_complete"),
+        *[F.shiftright(cell, i).bitwiseAND(1).alias(f"b{i}") for i in range(10)],
+        (F.floor(F.col("booking_id") / 1024) % 2).cast("int").alias("fold"))
+    found = cross_validate(rows, [cv._forest_candidate(10, [10, 14])], "booking_id", "booking_complete", folds=2, name="test")
+    metrics = {(r.candidate, r.fold): r for r in found.per_fold("booking_complete").collect()}
+    assert len(metrics) == 12 and all(r.n_rows == 2048 for r in metrics.values())
+    assert all(metrics["min_n=2,mtry=10", k].roc_auc > 0.95 for k in (0, 1))
+    assert metrics["min_n=2,mtry=14", 0].roc_auc == metrics["min_n=2,mtry=10", 0].roc_auc > metrics["min_n=40,mtry=10", 0].roc_auc
+    assert {(r.candidate, r.kind) for r in found.notes.collect()} == {(f"min_n={n},mtry=14", "warning") for n in cv.FOREST_MIN_N}
