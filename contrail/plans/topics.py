@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.stemming import stem_column
 from contrail.operators import topics as tp
+from contrail.operators.topic_fits import document_words, fit_topics, term_weights, topic_mix
 from contrail.operators.text import remove_stop_words, term_counts, tokenize
 from contrail.plans.text_mining import labelled_rows
 from contrail.sources import tables
@@ -93,9 +94,9 @@ def _review_model(spark: SparkSession, data_dir: str, k: int):
     counts = clean_stem_counts(docs, stop, "review_id").persist()
     index = tp.term_index(counts, "stem").persist()
     cells = counts.join(index, "stem").select("review_id", "term_id", "n")
-    vectors = tp.document_vectors(cells, "review_id", index.count()).persist()
-    model = tp.fit_lda(vectors, k, TOPIC_SEED)
-    return tp.document_topics(model, vectors, "review_id"), tp.topic_terms(model, index, "stem")
+    documents = document_words(cells, "review_id")
+    weights = fit_topics(documents, index.count(), k, TOPIC_SEED)
+    return topic_mix(documents, weights), term_weights(weights, index, "stem")
 
 
 def review_topic_mix(spark: SparkSession, data_dir: str, k: int = REVIEW_TOPICS) -> DataFrame:

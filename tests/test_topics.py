@@ -44,3 +44,23 @@ def test_count_vectors_without_python(spark):
     assert {r.doc: r.features.toArray().tolist() for r in vectors.collect()} == {"a": [5, 0, 1, 2], "b": [3, 0, 0, 0]}
     plan = vectors._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_topics_of_documents_are_found_in_passes_over_their_words(spark):
+    """Made-up documents from two vocabularies: sums over tasks find both, and every document's own topic leads."""
+    from contrail.operators.topic_fits import document_words, fit_topics, term_weights, topic_mix
+
+    cells = [(f"d{d}", t + 4 * (d % 2), 30 + (d + t) % 3) for d in range(40) for t in range(4)]
+    table = spark.createDataFrame(cells, "doc string, term_id int, n long")
+    documents = document_words(table.repartition(6), "doc")
+    weights = fit_topics(documents, 8, 2, seed=3)
+    assert abs(weights.sum(axis=0) - 1).max() < 1e-9
+    mix = {}
+    for r in topic_mix(documents, weights).collect():
+        mix.setdefault(r.doc, {})[r.topic] = r.proportion
+    assert len(mix) == 40 and all(set(own) == {1, 2} and math.isclose(sum(own.values()), 1.0) for own in mix.values())
+    leads = {d: max(own, key=own.get) for d, own in mix.items()}
+    assert len({leads[f"d{d}"] for d in range(0, 40, 2)}) == len({leads[f"d{d}"] for d in range(1, 40, 2)}) == 1 != len(set(leads.values()))
+    index = spark.createDataFrame([(i, f"t{i}") for i in range(8)], "term_id int, stem string")
+    betas = {(r.topic, r.term): r.beta for r in term_weights(weights, index, "stem").collect()}
+    assert len(betas) == 16 and sum(betas[leads["d0"], f"t{i}"] for i in range(4)) > 0.95
