@@ -81,3 +81,17 @@ def test_tuned_forests_learn_from_every_row_outside_the_fold(spark):
     assert all(metrics["min_n=2,mtry=10", k].roc_auc > 0.95 for k in (0, 1))
     assert metrics["min_n=2,mtry=14", 0].roc_auc == metrics["min_n=2,mtry=10", 0].roc_auc > metrics["min_n=40,mtry=10", 0].roc_auc
     assert {(r.candidate, r.kind) for r in found.notes.collect()} == {(f"min_n={n},mtry=14", "warning") for n in cv.FOREST_MIN_N}
+
+
+def test_one_walk_serves_every_smallest_node():
+    """Where cells end in a cut-back tree equals a walk that stops at its small nodes."""
+    from contrail.operators.binned_forest import cut_back, grow_tree, leaf_shares, leaves
+
+    rng = np.random.default_rng(4)
+    bins = rng.integers(0, 12, (3, 400)).astype(np.uint8)
+    tree = grow_tree(bins, rng.integers(0, 9, 400), rng.integers(0, 9, 400), 2, 1, rng)
+    leaf = leaves(bins, tree["feature"], tree["cut"], tree["child"])
+    for bound in (2, 21, 40, 10**9):
+        child = np.where(tree["size"] < bound, -1, tree["child"])
+        walked = leaf_shares(bins, tree["feature"], tree["cut"], child, tree["share"])
+        assert (tree["share"][cut_back(tree["child"], tree["size"], bound)][leaf] == walked).all()
